@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vigilflow.functions.dates import utc_date
 from vigilflow.operators import analytics as an
-from vigilflow.operators import gold, silver
+from vigilflow.operators import gold, profiles, quality, silver
 from vigilflow.plans import checks
 from vigilflow.sources.tables import Inputs
 
@@ -134,3 +134,89 @@ def validate_layers(spark: SparkSession, root: str) -> DataFrame:
 def compliance_check(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     return checks.compliance_check(_reportable(inp, sort=False), latest_arrival_date(inp.adverse_events))
+
+
+# Data quality -----------------------------------------------------------------
+
+def dimension_key_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return quality.dimension_key_duplicates(inp.patients, inp.drugs, inp.adverse_events)
+
+
+def orphan_events(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return quality.orphan_events(inp.adverse_events, inp.patients, inp.drugs)
+
+
+def event_date_quality(spark: SparkSession, root: str) -> DataFrame:
+    return quality.event_date_quality(Inputs(spark, root).adverse_events)
+
+
+def unknown_vocabulary_terms(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return quality.unknown_vocabulary_terms(inp.adverse_events, inp.drugs)
+
+
+def duplicate_reports(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_reports(Inputs(spark, root).adverse_events)
+
+
+def outcome_variant_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.outcome_variant_audit(Inputs(spark, root).adverse_events)
+
+
+def drug_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return quality.drug_name_variants(Inputs(spark, root).drugs)
+
+
+# Breakdowns -------------------------------------------------------------------
+
+# The moment the registered point-in-time signal query looks back to:
+# 2024-01-01T00:00:00Z, in seconds since the epoch.
+SIGNALS_CUTOFF_EPOCH = 1_704_067_200
+
+
+def age_band_gender_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.age_band_gender_profile(_silver(Inputs(spark, root)))
+
+
+def reporting_lag_stats(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.reporting_lag_stats(Inputs(spark, root).adverse_events)
+
+
+def signals_as_of(spark: SparkSession, root: str) -> DataFrame:
+    cutoff = F.timestamp_seconds(F.lit(SIGNALS_CUTOFF_EPOCH))
+    return profiles.signals_as_of(_silver(Inputs(spark, root)), cutoff)
+
+
+def manufacturer_signal_summary(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.manufacturer_signal_summary(_silver(Inputs(spark, root)))
+
+
+def reporter_tier_mix(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.reporter_tier_mix(_silver(Inputs(spark, root)))
+
+
+def month_tier_class_cube(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.month_tier_class_cube(_silver(Inputs(spark, root)))
+
+
+def tier_month_pivot(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.tier_month_pivot(_silver(Inputs(spark, root)))
+
+
+def patient_event_history(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return profiles.patient_event_history(inp.adverse_events, _silver(inp), inp.patients)
+
+
+def top_patients_by_high_risk(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.top_patients_by_high_risk(_silver(Inputs(spark, root)))
+
+
+def drug_rank_within_class(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.drug_rank_within_class(_signals(Inputs(spark, root)))
+
+
+def late_arrival_breaches(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.late_arrival_breaches(_silver(Inputs(spark, root)))

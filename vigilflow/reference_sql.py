@@ -280,6 +280,253 @@ FROM (SELECT reporting_deadline, CAST(reporting_deadline AS DATE) - {AS_OF} AS d
 """)
 
 
+# Data quality -----------------------------------------------------------------
+
+def _dup_keys(table: str, key: str, columns: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, k.{key} AS key_id, k.copies, k.versions,
+       coalesce(e.n, 0) AS affected_events
+FROM (SELECT {key}, CAST(sum(n) AS BIGINT) AS copies, count(*) AS versions
+      FROM (SELECT {columns}, count(*) AS n FROM {table} GROUP BY ALL) GROUP BY {key} HAVING sum(n) > 1) k
+LEFT JOIN (SELECT {key}, count(*) AS n FROM adverse_events WHERE {key} IS NOT NULL GROUP BY {key}) e
+  ON k.{key} = e.{key}"""
+
+
+DIMENSION_KEY_DUPLICATES_SQL = (
+    _dup_keys("patients", "patient_id",
+              "patient_id, age, gender, weight_kg, has_diabetes, has_hypertension, has_kidney_disease")
+    + "\nUNION ALL\n"
+    + _dup_keys("drugs", "drug_id",
+                "drug_id, drug_name, drug_class, manufacturer, approval_year, black_box_warning"))
+
+ORPHAN_EVENTS_SQL = """
+SELECT 'patient' AS kind, patient_id AS key_id, count(*) AS events,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM adverse_events
+WHERE patient_id IS NOT NULL AND patient_id NOT IN (SELECT patient_id FROM patients WHERE patient_id IS NOT NULL)
+GROUP BY patient_id
+UNION ALL
+SELECT 'drug', drug_id, count(*), min(received_at), max(received_at)
+FROM adverse_events
+WHERE drug_id IS NOT NULL AND drug_id NOT IN (SELECT drug_id FROM drugs WHERE drug_id IS NOT NULL)
+GROUP BY drug_id
+"""
+
+
+def _shape(expr: str) -> str:
+    head = f"substr({expr}, 1, 10)"
+    return f"""CASE
+      WHEN regexp_full_match({expr}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+           AND try_strptime({expr}, '%Y-%m-%d') IS NOT NULL THEN 'iso_date'
+      WHEN regexp_full_match({expr}, '(?s)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T.+')
+           AND try_strptime({head}, '%Y-%m-%d') IS NOT NULL THEN 'timestamp'
+      WHEN regexp_full_match({expr}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+           AND try_strptime({expr}, '%Y-%m-%d') IS NOT NULL THEN 'unpadded'
+      WHEN regexp_full_match({expr}, '[0-9]{{4}}-(0[1-9]|1[0-2])') THEN 'month_only' END"""
+
+
+EVENT_DATE_QUALITY_SQL = _fill(f"""
+SELECT category, count(*) AS events, count(deadline_date) AS with_deadline_date, count(ym) AS with_month
+FROM (SELECT
+  CASE WHEN event_date IS NULL THEN 'null'
+       WHEN trim(event_date, {{WS}}) = '' THEN 'blank'
+       WHEN ({_shape('event_date')}) IS NOT NULL THEN ({_shape('event_date')})
+       WHEN ({_shape('trim(event_date, {WS})')}) IS NOT NULL THEN 'padded'
+       WHEN regexp_full_match(event_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN 'impossible_date'
+       ELSE 'other' END AS category,
+  {strict_date('event_date')} AS deadline_date,
+  {lenient_month('event_date')} AS ym
+  FROM adverse_events)
+GROUP BY category
+""")
+
+UNKNOWN_VOCABULARY_TERMS_SQL = _fill("""
+SELECT 'symptoms' AS field, term, count(*) AS occurrences
+FROM (SELECT lower(trim(unnest(string_split(symptoms, ',')), {WS})) AS term FROM adverse_events)
+WHERE term <> '' AND term NOT IN ('cardiac arrest', 'stroke', 'death', 'anaphylaxis', 'respiratory failure',
+  'liver failure', 'kidney failure', 'sepsis', 'seizure', 'breathing difficulty', 'bleeding', 'paralysis',
+  'hospitalized', 'chest pain', 'jaundice', 'edema', 'bruising', 'rash', 'swelling', 'nausea', 'vomiting',
+  'headache', 'fatigue', 'dizziness', 'insomnia', 'anxiety', 'itching')
+GROUP BY term
+UNION ALL
+SELECT 'outcome', term, count(*)
+FROM (SELECT lower(trim(outcome, {WS})) AS term FROM adverse_events)
+WHERE term IS NOT NULL AND term NOT IN ('death', 'life-threatening', 'hospitalized', 'severe', 'moderate',
+  'mild', 'recovered')
+GROUP BY term
+UNION ALL
+SELECT 'drug_class', term, count(*)
+FROM (SELECT lower(drug_class) AS term FROM drugs)
+WHERE term IS NOT NULL AND term NOT IN ('chemotherapy', 'anticoagulant', 'immunosuppressant', 'antiplatelet',
+  'ace_inhibitor', 'corticosteroid', 'ssri', 'antibiotic', 'antidiabetic')
+GROUP BY term
+""")
+
+DUPLICATE_REPORTS_SQL = """
+SELECT patient_id, drug_id, event_date, symptoms, severity, outcome, reported_by,
+       count(*) AS copies, count(DISTINCT received_at) AS arrivals,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM adverse_events
+GROUP BY patient_id, drug_id, event_date, symptoms, severity, outcome, reported_by
+HAVING count(*) > 1
+"""
+
+OUTCOME_VARIANT_AUDIT_SQL = _fill("""
+SELECT outcome, count(*) AS events, CAST({OUTCOME_CASE} AS INTEGER) AS outcome_score,
+       coalesce(outcome = 'death', false) AS counted_as_death,
+       coalesce(lower(outcome) IN ('death', 'hospitalized'), false) AS sets_flag
+FROM adverse_events GROUP BY outcome
+""")
+
+DRUG_NAME_VARIANTS_SQL = """
+WITH n AS (
+  SELECT regexp_replace(lower(regexp_replace(trim(drug_name, {WS}), '[' || {WS} || ']+', ' ', 'g')),
+                        ' [0-9]+ mg$', '') AS name_key, drug_name, drug_id
+  FROM drugs WHERE drug_name IS NOT NULL)
+SELECT name_key, list_sort(list_distinct(list(drug_name))) AS spellings,
+       coalesce(list_sort(list_distinct(list(drug_id) FILTER (WHERE drug_id IS NOT NULL))), []::BIGINT[]) AS drug_ids,
+       count(*) AS rows
+FROM n GROUP BY name_key
+HAVING count(DISTINCT drug_name) >= 2 OR count(DISTINCT drug_id) >= 2
+""".replace("{WS}", WS)
+
+
+# Breakdowns -------------------------------------------------------------------
+
+AGE_BAND_GENDER_PROFILE_SQL = with_silver("""
+SELECT age_band, gender_code, count(*) AS events,
+       count(*) FILTER (WHERE outcome = 'death') AS deaths,
+       count(*) FILTER (WHERE risk_tier IN ('HIGH', 'CRITICAL')) AS high_risk_events,
+       avg(total_score) AS avg_total_score
+FROM (SELECT *,
+        CASE WHEN age IS NULL OR age < 0 OR age > 120 THEN 'unknown' WHEN age < 18 THEN '0-17'
+             WHEN age < 50 THEN '18-49' WHEN age < 65 THEN '50-64' ELSE '65+' END AS age_band,
+        CASE upper(trim(gender, {WS})) WHEN 'FEMALE' THEN 'F' WHEN 'MALE' THEN 'M'
+             ELSE upper(trim(gender, {WS})) END AS gender_code
+      FROM silver)
+GROUP BY age_band, gender_code
+""")
+
+REPORTING_LAG_STATS_SQL = _fill(f"""
+WITH l AS (
+  SELECT lower(trim(reported_by, {{WS}})) AS reporter,
+         CAST(timezone('UTC', received_at) AS DATE) - {strict_date('event_date')} AS lag
+  FROM adverse_events),
+r AS (SELECT reporter, lag, row_number() OVER (PARTITION BY reporter ORDER BY lag) AS pos,
+             count(*) OVER (PARTITION BY reporter) AS n
+      FROM l WHERE lag IS NOT NULL)
+SELECT reporter, n AS reports,
+       CAST(min(lag) FILTER (WHERE pos * 2 >= n) AS INTEGER) AS median_lag_days,
+       CAST(min(lag) FILTER (WHERE pos * 10 >= n * 9) AS INTEGER) AS p90_lag_days,
+       CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM r GROUP BY reporter, n
+""")
+
+SIGNALS_AS_OF_SQL = (f"WITH silver AS (SELECT * FROM ({ENRICHED_EVENTS_SQL}) "
+                     "WHERE received_at <= TIMESTAMPTZ '2024-01-01 00:00:00+00')\n" + SIGNALS_BODY)
+
+MANUFACTURER_SIGNAL_SUMMARY_SQL = with_silver("""
+SELECT manufacturer, count(DISTINCT drug_id) AS drugs, count(*) AS total_events,
+       count(*) FILTER (WHERE outcome = 'death') AS deaths,
+       count(*) FILTER (WHERE risk_tier IN ('HIGH', 'CRITICAL')) AS high_risk_events,
+       count(*) FILTER (WHERE fda_reportable) AS fda_reportable_count,
+       avg(total_score) AS avg_total_score,
+       count(DISTINCT drug_id) FILTER (WHERE outcome = 'death') AS drugs_with_death
+FROM silver GROUP BY manufacturer
+""")
+
+REPORTER_TIER_MIX_SQL = with_silver("""
+SELECT reporter, risk_tier, events, reportable,
+       CAST(100.0 AS DOUBLE) * events / sum(events) OVER (PARTITION BY reporter) AS share_pct
+FROM (SELECT lower(trim(reported_by, {WS})) AS reporter, risk_tier, count(*) AS events,
+             count(*) FILTER (WHERE fda_reportable) AS reportable
+      FROM silver GROUP BY ALL)
+""")
+
+MONTH_TIER_CLASS_CUBE_SQL = with_silver(f"""
+SELECT year_month, risk_tier, drug_class,
+       CAST(CASE grouping(year_month, risk_tier, drug_class) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END
+            AS INTEGER) AS grouping_level,
+       count(*) AS events, avg(total_score) AS avg_total_score
+FROM (SELECT {lenient_month('event_date')} AS year_month, risk_tier, drug_class, total_score FROM silver)
+GROUP BY ROLLUP (year_month, risk_tier, drug_class)
+""")
+
+TIER_MONTH_PIVOT_SQL = with_silver(f"""
+SELECT year_month,
+       count(*) FILTER (WHERE risk_tier = 'LOW') AS low_events,
+       count(*) FILTER (WHERE risk_tier = 'MEDIUM') AS medium_events,
+       count(*) FILTER (WHERE risk_tier = 'HIGH') AS high_events,
+       count(*) FILTER (WHERE risk_tier = 'CRITICAL') AS critical_events
+FROM (SELECT {lenient_month('event_date')} AS year_month, risk_tier FROM silver)
+WHERE year_month IS NOT NULL GROUP BY year_month
+""")
+
+PATIENT_EVENT_HISTORY_SQL = with_silver(f"""
+, ev AS (SELECT patient_id, count(*) AS reports, count(DISTINCT drug_id) AS drugs,
+              min({strict_date('event_date')}) AS first_event_date,
+              max({strict_date('event_date')}) AS last_event_date
+       FROM adverse_events WHERE patient_id IS NOT NULL GROUP BY patient_id),
+sv AS (SELECT patient_id, max(total_score) AS max_total_score,
+              count(*) FILTER (WHERE risk_tier IN ('HIGH', 'CRITICAL')) AS high_risk_events
+       FROM silver WHERE patient_id IS NOT NULL GROUP BY patient_id)
+SELECT ev.patient_id, reports, drugs, first_event_date, last_event_date, max_total_score,
+       coalesce(high_risk_events, 0) AS high_risk_events,
+       ev.patient_id IN (SELECT patient_id FROM patients) AS has_record
+FROM ev LEFT JOIN sv ON ev.patient_id = sv.patient_id
+""")
+
+TOP_PATIENTS_BY_HIGH_RISK_SQL = with_silver("""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY high_risk_events DESC, max_total_score DESC, patient_id) AS INTEGER)
+           AS rank, patient_id, high_risk_events, max_total_score
+  FROM (SELECT patient_id, count(*) AS high_risk_events, max(total_score) AS max_total_score
+        FROM silver WHERE patient_id IS NOT NULL AND risk_tier IN ('HIGH', 'CRITICAL') GROUP BY patient_id))
+WHERE rank <= 100 ORDER BY rank
+""")
+
+DRUG_RANK_WITHIN_CLASS_SQL = with_silver(f"""
+, signals AS ({SIGNALS_BODY})
+SELECT drug_class,
+       CAST(row_number() OVER (PARTITION BY drug_class ORDER BY avg_severity_score DESC, total_events DESC,
+                               drug_id, drug_name NULLS FIRST) AS INTEGER) AS class_rank,
+       drug_id, drug_name, avg_severity_score, total_events
+FROM signals WHERE drug_id IS NOT NULL AND drug_class IS NOT NULL
+""")
+
+LATE_ARRIVAL_BREACHES_SQL = with_silver("""
+SELECT reported_by, arrival_month, count(*) FILTER (WHERE late > 0) AS breaches,
+       CAST(max(late) FILTER (WHERE late > 0) AS INTEGER) AS max_days_late,
+       count(*) AS reportable_received
+FROM (SELECT reported_by, strftime(timezone('UTC', received_at), '%Y-%m') AS arrival_month,
+             CAST(timezone('UTC', received_at) AS DATE) - CAST(reporting_deadline AS DATE) AS late
+      FROM silver WHERE fda_reportable AND reporting_deadline IS NOT NULL)
+GROUP BY reported_by, arrival_month
+HAVING count(*) FILTER (WHERE late > 0) > 0
+""")
+
+_MORE = {
+    "dimension_key_duplicates": DIMENSION_KEY_DUPLICATES_SQL,
+    "orphan_events": ORPHAN_EVENTS_SQL,
+    "event_date_quality": EVENT_DATE_QUALITY_SQL,
+    "unknown_vocabulary_terms": UNKNOWN_VOCABULARY_TERMS_SQL,
+    "duplicate_reports": DUPLICATE_REPORTS_SQL,
+    "outcome_variant_audit": OUTCOME_VARIANT_AUDIT_SQL,
+    "drug_name_variants": DRUG_NAME_VARIANTS_SQL,
+    "age_band_gender_profile": AGE_BAND_GENDER_PROFILE_SQL,
+    "reporting_lag_stats": REPORTING_LAG_STATS_SQL,
+    "signals_as_of": SIGNALS_AS_OF_SQL,
+    "manufacturer_signal_summary": MANUFACTURER_SIGNAL_SUMMARY_SQL,
+    "reporter_tier_mix": REPORTER_TIER_MIX_SQL,
+    "month_tier_class_cube": MONTH_TIER_CLASS_CUBE_SQL,
+    "tier_month_pivot": TIER_MONTH_PIVOT_SQL,
+    "patient_event_history": PATIENT_EVENT_HISTORY_SQL,
+    "top_patients_by_high_risk": TOP_PATIENTS_BY_HIGH_RISK_SQL,
+    "drug_rank_within_class": DRUG_RANK_WITHIN_CLASS_SQL,
+    "late_arrival_breaches": LATE_ARRIVAL_BREACHES_SQL,
+}
+
+
 def all_queries() -> dict[str, str]:
     """Query name to reference SQL, for every query whose result SQL states exactly."""
     return {
@@ -303,4 +550,5 @@ def all_queries() -> dict[str, str]:
         "layer_counts": LAYER_COUNTS_SQL,
         "validate_layers": VALIDATE_LAYERS_SQL,
         "compliance_check": COMPLIANCE_CHECK_SQL,
+        **_MORE,
     }
