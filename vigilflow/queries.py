@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from vigilflow.functions.dates import utc_date
 from vigilflow.operators import analytics as an
-from vigilflow.operators import gold, profiles, quality, silver
-from vigilflow.plans import checks
+from vigilflow.operators import cdc, gold, profiles, quality, silver
+from vigilflow.plans import checks, dimensions
+from vigilflow.plans.store import scratch_folder
+from vigilflow.schemas import DRUG_COLUMNS, PATIENT_COLUMNS
 from vigilflow.sources.tables import Inputs
 
 
@@ -220,3 +222,47 @@ def drug_rank_within_class(spark: SparkSession, root: str) -> DataFrame:
 
 def late_arrival_breaches(spark: SparkSession, root: str) -> DataFrame:
     return profiles.late_arrival_breaches(_silver(Inputs(spark, root)))
+
+
+# Change feeds -----------------------------------------------------------------
+# These run the stored flows: a fresh store under the session's checkpoint
+# folder is seeded with the snapshot and the feed is merged into it.
+
+def patient_cdc_apply(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return dimensions.merge_dimension(spark, scratch_folder(spark, "patients"), inp.patient_updates,
+                                      "patient_id", PATIENT_COLUMNS, snapshot=inp.patients)
+
+
+def drug_cdc_apply(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return dimensions.merge_dimension(spark, scratch_folder(spark, "drugs"), inp.drug_updates,
+                                      "drug_id", DRUG_COLUMNS, snapshot=inp.drugs)
+
+
+def patient_history_versions(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return dimensions.merge_history(spark, scratch_folder(spark, "patient-history"), inp.patient_updates,
+                                    "patient_id", PATIENT_COLUMNS, snapshot=inp.patients)
+
+
+def drug_history_versions(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return dimensions.merge_history(spark, scratch_folder(spark, "drug-history"), inp.drug_updates,
+                                    "drug_id", DRUG_COLUMNS, snapshot=inp.drugs)
+
+
+def cdc_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return cdc.cdc_anomalies(inp.patients, inp.patient_updates, inp.drugs, inp.drug_updates)
+
+
+def silver_upsert_from_changes(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return dimensions.merge_silver_changes(
+        spark, scratch_folder(spark, "silver-merge"), _silver(inp), inp.adverse_events, inp.patients,
+        inp.drugs, inp.patient_updates, inp.drug_updates, PATIENT_COLUMNS, DRUG_COLUMNS)
+
+
+def signals_after_changes(spark: SparkSession, root: str) -> DataFrame:
+    return gold.safety_signals(silver_upsert_from_changes(spark, root))

@@ -527,6 +527,84 @@ _MORE = {
 }
 
 
+# Change feeds -------------------------------------------------------------------
+
+def _cdc_apply(table: str, feed: str, key: str, columns: str) -> str:
+    return f"""
+WITH ch AS (SELECT DISTINCT ON (change_seq) * FROM {feed} ORDER BY change_seq),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY change_seq DESC) AS r
+                          FROM ch) WHERE r = 1)
+SELECT DISTINCT {columns} FROM {table} WHERE {key} NOT IN (SELECT {key} FROM latest)
+UNION ALL
+SELECT {columns} FROM latest WHERE op <> 'D'
+"""
+
+
+_P_COLS = "patient_id, age, gender, weight_kg, has_diabetes, has_hypertension, has_kidney_disease"
+_D_COLS = "drug_id, drug_name, drug_class, manufacturer, approval_year, black_box_warning"
+
+PATIENT_CDC_APPLY_SQL = _cdc_apply("patients", "patient_updates", "patient_id", _P_COLS)
+DRUG_CDC_APPLY_SQL = _cdc_apply("drugs", "drug_updates", "drug_id", _D_COLS)
+
+
+def _history(table: str, feed: str, key: str, columns: str) -> str:
+    return f"""
+WITH ch AS (SELECT DISTINCT ON (change_seq) * FROM {feed} ORDER BY change_seq),
+nx AS (SELECT *, lead(changed_at) OVER (PARTITION BY {key} ORDER BY change_seq) AS valid_to FROM ch),
+first_change AS (SELECT {key}, arg_min(changed_at, change_seq) AS valid_to FROM ch GROUP BY {key}),
+v AS (
+  SELECT s.*, CAST(NULL AS BIGINT) AS change_seq, CAST(NULL AS TIMESTAMPTZ) AS valid_from, f.valid_to
+  FROM (SELECT DISTINCT {columns} FROM {table}) s LEFT JOIN first_change f ON s.{key} = f.{key}
+  UNION ALL
+  SELECT {columns}, change_seq, changed_at AS valid_from, valid_to FROM nx WHERE op IN ('I', 'U'))
+SELECT *, valid_to IS NULL AS is_current FROM v
+"""
+
+
+PATIENT_HISTORY_VERSIONS_SQL = _history("patients", "patient_updates", "patient_id", _P_COLS)
+DRUG_HISTORY_VERSIONS_SQL = _history("drugs", "drug_updates", "drug_id", _D_COLS)
+
+
+def _anomalies(table: str, feed: str, key: str, source: str) -> str:
+    return f"""
+SELECT '{source}' AS source, change_seq, {key} AS key_id, op, kind FROM (
+  SELECT *, CASE WHEN op = 'I' AND present THEN 'insert_existing'
+                 WHEN op = 'U' AND NOT present THEN 'update_missing'
+                 WHEN op = 'D' AND NOT present THEN 'delete_missing' END AS kind
+  FROM (SELECT *, CASE WHEN prev_op IS NULL THEN {key} IN (SELECT {key} FROM {table})
+                       ELSE prev_op IN ('I', 'U') END AS present
+        FROM (SELECT {key}, op, change_seq,
+                     lag(op) OVER (PARTITION BY {key} ORDER BY change_seq) AS prev_op
+              FROM (SELECT DISTINCT ON (change_seq) * FROM {feed} ORDER BY change_seq))))
+WHERE kind IS NOT NULL
+UNION ALL
+SELECT '{source}', change_seq, any_value({key}), any_value(op), 'redelivered'
+FROM {feed} GROUP BY change_seq HAVING count(*) > 1
+"""
+
+
+CDC_ANOMALIES_SQL = (_anomalies("patients", "patient_updates", "patient_id", "patients") + "UNION ALL\n"
+                     + _anomalies("drugs", "drug_updates", "drug_id", "drugs"))
+
+# Silver rebuilt on the current dimensions: what the merge must arrive at.
+SILVER_UPSERT_FROM_CHANGES_SQL = (
+    ENRICHED_EVENTS_SQL
+    .replace("\nFROM patients\n", f"\nFROM ({PATIENT_CDC_APPLY_SQL})\n", 1)
+    .replace("\nFROM drugs\n", f"\nFROM ({DRUG_CDC_APPLY_SQL})\n", 1))
+
+SIGNALS_AFTER_CHANGES_SQL = f"WITH silver AS ({SILVER_UPSERT_FROM_CHANGES_SQL})\n" + SIGNALS_BODY
+
+_MORE.update({
+    "patient_cdc_apply": PATIENT_CDC_APPLY_SQL,
+    "drug_cdc_apply": DRUG_CDC_APPLY_SQL,
+    "patient_history_versions": PATIENT_HISTORY_VERSIONS_SQL,
+    "drug_history_versions": DRUG_HISTORY_VERSIONS_SQL,
+    "cdc_anomalies": CDC_ANOMALIES_SQL,
+    "silver_upsert_from_changes": SILVER_UPSERT_FROM_CHANGES_SQL,
+    "signals_after_changes": SIGNALS_AFTER_CHANGES_SQL,
+})
+
+
 def all_queries() -> dict[str, str]:
     """Query name to reference SQL, for every query whose result SQL states exactly."""
     return {
