@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vigilflow.functions.dates import utc_date
 from vigilflow.operators import analytics as an
-from vigilflow.operators import cdc, gold, profiles, quality, silver
+from vigilflow.operators import cdc, gold, profiles, quality, silver, timeline
 from vigilflow.plans import checks, dimensions
 from vigilflow.plans.store import scratch_folder
 from vigilflow.schemas import DRUG_COLUMNS, PATIENT_COLUMNS
@@ -266,3 +266,29 @@ def silver_upsert_from_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def signals_after_changes(spark: SparkSession, root: str) -> DataFrame:
     return gold.safety_signals(silver_upsert_from_changes(spark, root))
+
+
+# Time series and alerts ---------------------------------------------------------
+
+def rolling_three_month_drug_events(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.rolling_three_month_drug_events(Inputs(spark, root).adverse_events)
+
+
+def weekly_spike_detection(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.weekly_spike_detection(Inputs(spark, root).adverse_events)
+
+
+def signal_strength_history(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.signal_strength_history(_silver(Inputs(spark, root)))
+
+
+def new_signal_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.new_signal_alerts(_silver(Inputs(spark, root)))
+
+
+def critical_cluster_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.critical_cluster_alerts(_silver(Inputs(spark, root)))
+
+
+def duplicate_report_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.duplicate_report_clusters(Inputs(spark, root).adverse_events)

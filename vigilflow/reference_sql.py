@@ -605,6 +605,116 @@ _MORE.update({
 })
 
 
+# Time series and alerts -----------------------------------------------------------
+
+ROLLING_THREE_MONTH_DRUG_EVENTS_SQL = f"""
+WITH per AS (
+  SELECT drug_id, CAST(ym || '-01' AS DATE) AS m, count(*) AS events
+  FROM (SELECT drug_id, {lenient_month('event_date')} AS ym FROM adverse_events)
+  WHERE drug_id IS NOT NULL AND ym IS NOT NULL GROUP BY ALL),
+grid AS (
+  SELECT drug_id, CAST(unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS DATE) AS m
+  FROM per GROUP BY drug_id),
+filled AS (SELECT g.drug_id, g.m, coalesce(p.events, 0) AS events
+           FROM grid g LEFT JOIN per p ON g.drug_id = p.drug_id AND g.m = p.m)
+SELECT drug_id, strftime(m, '%Y-%m') AS year_month, CAST(events AS BIGINT) AS events,
+       CAST(sum(events) OVER (PARTITION BY drug_id ORDER BY m ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+            AS BIGINT) AS rolling_3m
+FROM filled
+"""
+
+WEEKLY_SPIKE_DETECTION_SQL = f"""
+WITH per AS (
+  SELECT drug_id, CAST(date_trunc('week', d) AS DATE) AS week_start, count(*) AS events
+  FROM (SELECT drug_id, {strict_date('event_date')} AS d FROM adverse_events)
+  WHERE drug_id IS NOT NULL AND d IS NOT NULL GROUP BY ALL),
+grid AS (
+  SELECT drug_id, CAST(unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY)) AS DATE)
+         AS week_start
+  FROM per GROUP BY drug_id),
+filled AS (SELECT g.drug_id, g.week_start, coalesce(p.events, 0) AS events
+           FROM grid g LEFT JOIN per p ON g.drug_id = p.drug_id AND g.week_start = p.week_start),
+s AS (SELECT *, count(*) OVER w AS prior_weeks, avg(events) OVER w AS baseline_mean,
+             stddev_pop(events) OVER w AS baseline_sd
+      FROM filled
+      WINDOW w AS (PARTITION BY drug_id ORDER BY week_start ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING))
+SELECT drug_id, week_start, CAST(events AS BIGINT) AS events, baseline_mean, baseline_sd FROM s
+WHERE prior_weeks = 12 AND events >= 5 AND events > baseline_mean + 3 * baseline_sd
+"""
+
+SIGNAL_STRENGTH_HISTORY_SQL = with_silver("""
+, per AS (
+  SELECT drug_id, date_trunc('month', CAST(timezone('UTC', received_at) AS DATE)) AS m, count(*) AS events,
+         count(*) FILTER (WHERE outcome = 'death') AS deaths,
+         count(*) FILTER (WHERE risk_tier IN ('HIGH', 'CRITICAL')) AS hr
+  FROM silver WHERE drug_id IS NOT NULL GROUP BY ALL),
+last AS (SELECT date_trunc('month', CAST(timezone('UTC', max(received_at)) AS DATE)) AS hi FROM silver),
+grid AS (SELECT drug_id, unnest(generate_series(min(m), (SELECT hi FROM last), INTERVAL 1 MONTH)) AS m
+         FROM per GROUP BY drug_id),
+cum AS (
+  SELECT g.drug_id, g.m,
+         sum(coalesce(p.events, 0)) OVER w AS e, sum(coalesce(p.deaths, 0)) OVER w AS d,
+         sum(coalesce(p.hr, 0)) OVER w AS h
+  FROM grid g LEFT JOIN per p ON g.drug_id = p.drug_id AND g.m = p.m
+  WINDOW w AS (PARTITION BY g.drug_id ORDER BY g.m ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT drug_id, strftime(m, '%Y-%m') AS arrival_month, CAST(e AS BIGINT) AS events_so_far,
+       CASE WHEN d > 0 THEN 'STRONG' WHEN h >= 2 THEN 'MODERATE' WHEN e >= 2 THEN 'WEAK' ELSE 'MINIMAL' END
+         AS signal_strength
+FROM cum
+""")
+
+NEW_SIGNAL_ALERTS_SQL = with_silver("""
+, r AS (SELECT drug_id, received_at, outcome = 'death' AS fatal,
+               risk_tier IN ('HIGH', 'CRITICAL') AS hr FROM silver WHERE drug_id IS NOT NULL),
+nth AS (
+  SELECT drug_id,
+         min(received_at) FILTER (WHERE fatal) AS strong_at,
+         (SELECT received_at FROM r r2 WHERE r2.drug_id = r1.drug_id ORDER BY received_at LIMIT 1 OFFSET 1)
+           AS second_at,
+         (SELECT received_at FROM r r2 WHERE r2.drug_id = r1.drug_id AND hr ORDER BY received_at LIMIT 1 OFFSET 1)
+           AS second_hr_at
+  FROM r r1 GROUP BY drug_id),
+lv AS (
+  SELECT drug_id, 'STRONG' AS signal_strength, strong_at AS reached_at FROM nth
+  UNION ALL SELECT drug_id, 'MODERATE', least(second_hr_at, strong_at) FROM nth
+  UNION ALL SELECT drug_id, 'WEAK', least(second_at, second_hr_at, strong_at) FROM nth)
+SELECT * FROM lv WHERE reached_at IS NOT NULL
+""")
+
+CRITICAL_CLUSTER_ALERTS_SQL = with_silver("""
+, c AS (SELECT drug_id, received_at, row_number() OVER () AS rid
+        FROM silver WHERE risk_tier = 'CRITICAL' AND drug_id IS NOT NULL)
+SELECT a.drug_id, a.received_at, count(*) AS critical_in_window
+FROM c a JOIN c b ON a.drug_id = b.drug_id AND b.received_at <= a.received_at
+                 AND b.received_at > a.received_at - INTERVAL 7 DAY
+GROUP BY a.drug_id, a.received_at, a.rid
+HAVING count(*) >= 3
+""")
+
+DUPLICATE_REPORT_CLUSTERS_SQL = f"""
+WITH b AS (SELECT patient_id, drug_id, {strict_date('event_date')} AS d, outcome FROM adverse_events
+           WHERE patient_id IS NOT NULL AND drug_id IS NOT NULL),
+days AS (SELECT patient_id, drug_id, d FROM b WHERE d IS NOT NULL GROUP BY ALL),
+lab AS (SELECT *, sum(CASE WHEN gap IS NULL OR gap > 3 THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY patient_id, drug_id ORDER BY d ROWS UNBOUNDED PRECEDING) AS cluster
+        FROM (SELECT *, d - lag(d) OVER (PARTITION BY patient_id, drug_id ORDER BY d) AS gap FROM days))
+SELECT b.patient_id, b.drug_id, min(b.d) AS first_date, max(b.d) AS last_date, count(*) AS reports,
+       count(DISTINCT b.outcome) AS distinct_outcomes
+FROM b JOIN lab ON b.patient_id = lab.patient_id AND b.drug_id = lab.drug_id AND b.d = lab.d
+GROUP BY b.patient_id, b.drug_id, lab.cluster
+HAVING count(*) >= 2
+"""
+
+_MORE.update({
+    "rolling_three_month_drug_events": ROLLING_THREE_MONTH_DRUG_EVENTS_SQL,
+    "weekly_spike_detection": WEEKLY_SPIKE_DETECTION_SQL,
+    "signal_strength_history": SIGNAL_STRENGTH_HISTORY_SQL,
+    "new_signal_alerts": NEW_SIGNAL_ALERTS_SQL,
+    "critical_cluster_alerts": CRITICAL_CLUSTER_ALERTS_SQL,
+    "duplicate_report_clusters": DUPLICATE_REPORT_CLUSTERS_SQL,
+})
+
+
 def all_queries() -> dict[str, str]:
     """Query name to reference SQL, for every query whose result SQL states exactly."""
     return {
