@@ -17,7 +17,17 @@ from pyspark.sql import functions as F
 
 from vigilflow.functions.dates import utc_date
 from vigilflow.operators import analytics as an
-from vigilflow.operators import cdc, gold, profiles, quality, silver, timeline
+from vigilflow.operators import (
+    approximate,
+    cdc,
+    cooccurrence,
+    disproportionality,
+    gold,
+    profiles,
+    quality,
+    silver,
+    timeline,
+)
 from vigilflow.plans import checks, dimensions
 from vigilflow.plans.store import scratch_folder
 from vigilflow.schemas import DRUG_COLUMNS, PATIENT_COLUMNS
@@ -292,3 +302,47 @@ def critical_cluster_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_report_clusters(spark: SparkSession, root: str) -> DataFrame:
     return timeline.duplicate_report_clusters(Inputs(spark, root).adverse_events)
+
+
+# Disproportionality and co-occurrence ---------------------------------------------
+
+def drug_symptom_prr(spark: SparkSession, root: str) -> DataFrame:
+    return disproportionality.drug_symptom_prr(Inputs(spark, root).adverse_events)
+
+
+def drug_death_ror(spark: SparkSession, root: str) -> DataFrame:
+    return disproportionality.drug_death_ror(Inputs(spark, root).adverse_events)
+
+
+def drug_symptom_ic(spark: SparkSession, root: str) -> DataFrame:
+    return disproportionality.drug_symptom_ic(Inputs(spark, root).adverse_events)
+
+
+def ebgm_scores(spark: SparkSession, root: str) -> DataFrame:
+    return disproportionality.ebgm_scores(Inputs(spark, root).adverse_events)
+
+
+def symptom_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    return cooccurrence.symptom_cooccurrence(Inputs(spark, root).adverse_events)
+
+
+def polypharmacy_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return cooccurrence.polypharmacy_pairs(Inputs(spark, root).adverse_events)
+
+
+# Sketches and sampling --------------------------------------------------------------
+
+def approx_unique_patients(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_unique_patients(Inputs(spark, root).adverse_events)
+
+
+def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_score_quantiles(_silver(Inputs(spark, root)))
+
+
+def heavy_hitter_symptoms(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.heavy_hitter_symptoms(_silver(Inputs(spark, root)))
+
+
+def stratified_event_sample(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.stratified_event_sample(_silver(Inputs(spark, root)))

@@ -715,6 +715,91 @@ _MORE.update({
 })
 
 
+# Disproportionality and co-occurrence -----------------------------------------------
+
+_SETS = f"""
+rows AS (SELECT drug_id, {SYMPTOM_SET} AS s FROM adverse_events WHERE drug_id IS NOT NULL),
+mentions AS (SELECT drug_id, unnest(s) AS term FROM rows),
+tab AS (
+  SELECT p.drug_id, p.term, p.a, nd.n - p.a AS b, nt.n - p.a AS c,
+         (SELECT count(*) FROM rows) - nd.n - nt.n + p.a AS d, (SELECT count(*) FROM rows) AS n
+  FROM (SELECT drug_id, term, count(*) AS a FROM mentions GROUP BY ALL) p
+  JOIN (SELECT drug_id, count(*) AS n FROM rows GROUP BY drug_id) nd ON p.drug_id = nd.drug_id
+  JOIN (SELECT term, count(*) AS n FROM mentions GROUP BY term) nt ON p.term = nt.term)
+""".replace("{WS}", WS)
+
+DRUG_SYMPTOM_PRR_SQL = f"""
+WITH {_SETS},
+s AS (
+  SELECT drug_id, term, a, b, c, d,
+         CASE WHEN c * 1.0 / (c + d) <> 0 AND c + d <> 0 THEN (a * 1.0 / (a + b)) / (c * 1.0 / (c + d)) END AS prr,
+         CASE WHEN b * c <> 0 THEN (a * 1.0 * d) / (b * 1.0 * c) END AS ror,
+         CASE WHEN (a + b) * 1.0 * (c + d) * (a + c) * (b + d) <> 0
+              THEN n * 1.0 * (a * 1.0 * d - b * 1.0 * c) * (a * 1.0 * d - b * 1.0 * c)
+                   / ((a + b) * 1.0 * (c + d) * (a + c) * (b + d)) END AS chi_square
+  FROM tab WHERE a >= 3)
+SELECT drug_id, term, CAST(a AS BIGINT) AS a, CAST(b AS BIGINT) AS b, CAST(c AS BIGINT) AS c,
+       CAST(d AS BIGINT) AS d, CAST(prr AS DOUBLE) AS prr, CAST(ror AS DOUBLE) AS ror,
+       CAST(chi_square AS DOUBLE) AS chi_square, coalesce(prr >= 2 AND chi_square >= 4, false) AS signal
+FROM s
+"""
+
+DRUG_DEATH_ROR_SQL = """
+WITH r AS (SELECT drug_id, coalesce(outcome = 'death', false) AS fatal FROM adverse_events
+           WHERE drug_id IS NOT NULL),
+t AS (SELECT drug_id, count(*) FILTER (WHERE fatal) AS a, count(*) FILTER (WHERE NOT fatal) AS b FROM r
+      GROUP BY drug_id),
+x AS (SELECT drug_id, a, b, (SELECT count(*) FILTER (WHERE fatal) FROM r) - a AS c,
+             (SELECT count(*) FILTER (WHERE NOT fatal) FROM r) - b AS d FROM t),
+y AS (SELECT *, CASE WHEN a > 0 AND b > 0 AND c > 0 AND d > 0
+                     THEN (a * 1.0 * d) / (b * 1.0 * c) END AS ror,
+             sqrt(1.0 / a + 1.0 / b + 1.0 / c + 1.0 / d) AS s FROM x)
+SELECT drug_id, a, b, CAST(c AS BIGINT) AS c, CAST(d AS BIGINT) AS d, CAST(ror AS DOUBLE) AS ror,
+       CAST(CASE WHEN ror IS NOT NULL THEN exp(ln(ror) - 1.96 * s) END AS DOUBLE) AS ror_lower,
+       CAST(CASE WHEN ror IS NOT NULL THEN exp(ln(ror) + 1.96 * s) END AS DOUBLE) AS ror_upper
+FROM y
+"""
+
+DRUG_SYMPTOM_IC_SQL = f"""
+WITH {_SETS},
+e AS (SELECT drug_id, term, a, (a + b) * 1.0 * (a + c) / n AS expected FROM tab),
+i AS (SELECT *, log2((a + 0.5) / (expected + 0.5)) AS ic FROM e)
+SELECT drug_id, term, CAST(a AS BIGINT) AS a, CAST(expected AS DOUBLE) AS expected, CAST(ic AS DOUBLE) AS ic,
+       CAST(ic - 3.3 * pow(a + 0.5, -0.5) - 2 * pow(a + 0.5, -1.5) AS DOUBLE) AS ic025,
+       ic - 3.3 * pow(a + 0.5, -0.5) - 2 * pow(a + 0.5, -1.5) > 0 AS signal
+FROM i
+"""
+
+SYMPTOM_COOCCURRENCE_SQL = f"""
+WITH sets AS (SELECT list_sort({SYMPTOM_SET}) AS s FROM adverse_events),
+singles AS (SELECT term, count(*) AS n FROM (SELECT unnest(s) AS term FROM sets) GROUP BY term),
+pairs AS (
+  SELECT x.t AS term_a, y.t AS term_b, count(*) AS events
+  FROM (SELECT s, row_number() OVER () AS rid FROM sets) r,
+       LATERAL (SELECT unnest(r.s) AS t) x, LATERAL (SELECT unnest(r.s) AS t) y
+  WHERE x.t < y.t GROUP BY ALL)
+SELECT term_a, term_b, events, sa.n AS term_a_events, sb.n AS term_b_events
+FROM pairs JOIN singles sa ON sa.term = term_a JOIN singles sb ON sb.term = term_b
+""".replace("{WS}", WS)
+
+POLYPHARMACY_PAIRS_SQL = """
+WITH pd AS (SELECT patient_id, drug_id, bool_or(coalesce(outcome = 'death', false)) AS fatal
+            FROM adverse_events WHERE patient_id IS NOT NULL AND drug_id IS NOT NULL GROUP BY ALL)
+SELECT a.drug_id AS drug_a, b.drug_id AS drug_b, count(*) AS patients,
+       count(*) FILTER (WHERE a.fatal OR b.fatal) AS death_patients
+FROM pd a JOIN pd b ON a.patient_id = b.patient_id AND a.drug_id < b.drug_id
+GROUP BY ALL HAVING count(*) >= 3
+"""
+
+_MORE.update({
+    "drug_symptom_prr": DRUG_SYMPTOM_PRR_SQL,
+    "drug_death_ror": DRUG_DEATH_ROR_SQL,
+    "drug_symptom_ic": DRUG_SYMPTOM_IC_SQL,
+    "symptom_cooccurrence": SYMPTOM_COOCCURRENCE_SQL,
+    "polypharmacy_pairs": POLYPHARMACY_PAIRS_SQL,
+})
+
+
 def all_queries() -> dict[str, str]:
     """Query name to reference SQL, for every query whose result SQL states exactly."""
     return {
