@@ -31,6 +31,7 @@ from vigilflow.operators import (
 from vigilflow.plans import checks, dimensions
 from vigilflow.plans.store import scratch_folder
 from vigilflow.schemas import DRUG_COLUMNS, PATIENT_COLUMNS
+from vigilflow.sources import report_lines
 from vigilflow.sources.tables import Inputs
 
 
@@ -346,3 +347,17 @@ def heavy_hitter_symptoms(spark: SparkSession, root: str) -> DataFrame:
 
 def stratified_event_sample(spark: SparkSession, root: str) -> DataFrame:
     return approximate.stratified_event_sample(_silver(Inputs(spark, root)))
+
+
+# Report intake ----------------------------------------------------------------------
+
+def ingest_report_lines(spark: SparkSession, root: str) -> DataFrame:
+    return report_lines.ingest_report_lines(Inputs(spark, root).report_lines)
+
+
+def report_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return report_lines.report_line_quarantine(Inputs(spark, root).report_lines)
+
+
+def report_field_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return report_lines.report_field_inventory(Inputs(spark, root).report_lines)
