@@ -23,6 +23,7 @@ from vigilflow.operators import (
     cooccurrence,
     disproportionality,
     gold,
+    models,
     profiles,
     quality,
     silver,
@@ -361,3 +362,22 @@ def report_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def report_field_inventory(spark: SparkSession, root: str) -> DataFrame:
     return report_lines.report_field_inventory(Inputs(spark, root).report_lines)
+
+
+# Models -------------------------------------------------------------------------------
+
+def death_outcome_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train on arrivals before the split and store the model, then score later arrivals with it."""
+    s = _silver(Inputs(spark, root))
+    path = scratch_folder(spark, "death-model")
+    models.train_death_model(s, path)
+    return models.score_death_model(s, path)
+
+
+def symptom_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return models.symptom_profile_clusters(inp.adverse_events, inp.drugs)
+
+
+def event_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.event_volume_forecast(_silver(Inputs(spark, root)))
