@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from vigilflow.functions.text import strip_ws
 
 _STRICT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-_LENIENT = r"(?s)^([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2}))?)?(?:[T ].*)?$"
+# The date part of a lenient event date: yyyy, yyyy-M or yyyy-M-d, then 'T', a space or the end.
+_LENIENT_HEAD = r"^([0-9]{4}(?:-[0-9]{1,2}){0,2})(?:[T ]|$)"
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -35,18 +36,10 @@ def lenient_month_start(event_date: Column) -> Column:
     means 1), optionally followed by 'T' or a space and any text. The full date
     must exist, so 2023-02-30 has no month.
     """
-    s = strip_ws(event_date)
-    ok = s.rlike(_LENIENT)
-    year = F.regexp_extract(s, _LENIENT, 1)
-    month = F.regexp_extract(s, _LENIENT, 2)
-    day = F.regexp_extract(s, _LENIENT, 3)
-    text = F.concat_ws(
-        "-",
-        year,
-        F.when(month == "", F.lit("1")).otherwise(month),
-        F.when(day == "", F.lit("1")).otherwise(day),
-    )
-    return F.when(ok, F.trunc(F.try_to_date(text, "yyyy-M-d"), "month"))
+    # One chain, each step used once: conditional branches would evaluate a
+    # shared regex again. Missing month and day parse as 1.
+    head = F.nullif(F.regexp_extract(strip_ws(event_date), _LENIENT_HEAD, 1), F.lit(""))
+    return F.trunc(F.try_to_date(head, "yyyy[-M[-d]]"), "month")
 
 
 def month_of(date: Column) -> Column:
