@@ -76,3 +76,14 @@ def compliance_check(reportable: DataFrame, as_of: dt.date | str | Column | None
         F.count_if(days < 0).alias("overdue"),
         F.count_if((days >= 0) & (days <= 7)).alias("due_within_7_days"),
         F.count_if(F.col("reporting_deadline").isNull()).alias("missing_deadline"))
+
+
+def reportable_workload_by_drug(reportable: DataFrame, as_of: dt.date | str | Column | None = None) -> DataFrame:
+    """Per drug: reportable reports that are overdue, due within 7 days, due later or lack a deadline."""
+    days = days_until(F.col("reporting_deadline"), as_of)
+    return reportable.groupBy("drug_id", "drug_name").agg(
+        F.count(F.lit(1)).alias("reportable"),
+        F.count_if(days < 0).alias("overdue"),
+        F.count_if((days >= 0) & (days <= 7)).alias("due_within_7_days"),
+        F.count_if(days > 7).alias("due_later"),
+        F.count_if(F.col("reporting_deadline").isNull()).alias("missing_deadline"))

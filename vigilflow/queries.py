@@ -381,3 +381,8 @@ def symptom_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def event_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
     return models.event_volume_forecast(_silver(Inputs(spark, root)))
+
+
+def reportable_workload_by_drug(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return checks.reportable_workload_by_drug(_reportable(inp, sort=False), latest_arrival_date(inp.adverse_events))

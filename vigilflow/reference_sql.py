@@ -800,6 +800,20 @@ _MORE.update({
 })
 
 
+REPORTABLE_WORKLOAD_BY_DRUG_SQL = with_silver("""
+SELECT drug_id, drug_name, count(*) AS reportable,
+       count(*) FILTER (WHERE d < 0) AS overdue,
+       count(*) FILTER (WHERE d BETWEEN 0 AND 7) AS due_within_7_days,
+       count(*) FILTER (WHERE d > 7) AS due_later,
+       count(*) FILTER (WHERE reporting_deadline IS NULL) AS missing_deadline
+FROM (SELECT drug_id, drug_name, reporting_deadline, CAST(reporting_deadline AS DATE) - {AS_OF} AS d
+      FROM silver WHERE fda_reportable)
+GROUP BY drug_id, drug_name
+""")
+
+_MORE["reportable_workload_by_drug"] = REPORTABLE_WORKLOAD_BY_DRUG_SQL
+
+
 def all_queries() -> dict[str, str]:
     """Query name to reference SQL, for every query whose result SQL states exactly."""
     return {
