@@ -102,12 +102,14 @@ def ebgm_scores(events: DataFrame) -> DataFrame:
     """
     t = drug_symptom_ic(events).select("drug_id", "term", "a", "expected")
     r = F.col("a") / F.col("expected")
-    mom = t.agg(F.avg(r).alias("m"), F.var_pop(r).alias("v"), F.avg(1 / F.col("expected")).alias("inv_e"))
-    m = mom.select("m").scalar()
-    excess = mom.select(F.col("v") - F.col("m") * F.col("inv_e")).scalar()
+    # The prior's two moments come back to the driver as one row of numbers.
+    mom = t.agg(F.avg(r).alias("m"), (F.var_pop(r) - F.avg(r) * F.avg(1 / F.col("expected"))).alias("excess"))
+    m, excess = mom.first()
+    m = float(m or 0.0)
     # Without excess variance the prior is concentrated at the mean ratio.
-    beta = F.when(excess > 0, m / excess).otherwise(F.lit(1e6))
-    alpha = m * beta
+    beta_value = m / excess if excess and excess > 0 else 1e6
+    beta = F.lit(float(beta_value))
+    alpha = F.lit(float(m * beta_value))
     shape = alpha + F.col("a")
     rate = beta + F.col("expected")
     return t.select("drug_id", "term", "a", "expected",
