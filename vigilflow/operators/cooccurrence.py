@@ -41,17 +41,38 @@ def symptom_cooccurrence(events: DataFrame) -> DataFrame:
         "term_a", "term_b", "events", "term_a_events", "term_b_events")
 
 
-def _block_product(spark: SparkSession, left: DataFrame, right: DataFrame, block: int) -> DataFrame:
-    """Entries (i, j, value) of L'R for sparse 0/1 matrices given as (row, col) entries."""
+def _compact_index(keys: DataFrame, key: str, name: str, buckets: int = 1024) -> DataFrame:
+    """Number distinct ``key`` values 0..n-1 without a single-partition window.
+
+    Keys are hashed into buckets, numbered within their bucket, and shifted by
+    the sizes of the buckets before them (one small window over bucket counts).
+    """
+    b = keys.select(key).distinct().withColumn("_b", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    within = b.withColumn("_r", F.row_number().over(Window.partitionBy("_b").orderBy(key)) - 1)
+    sizes = b.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_b", (F.sum("_n").over(Window.orderBy("_b")) - F.col("_n")).alias("_o"))
+    return within.join(F.broadcast(offsets), "_b").select(key, (F.col("_o") + F.col("_r")).alias(name))
+
+
+def _block_product(spark: SparkSession, left: DataFrame, right: DataFrame, shape: tuple[int, int],
+                   block: int) -> DataFrame:
+    """Non-zero entries (i, j, v) of L'R for sparse 0/1 matrices of one ``shape`` given as (row, col) entries."""
     from pyspark.mllib.linalg.distributed import CoordinateMatrix, MatrixEntry
 
     def matrix(df: DataFrame):
         entries = df.rdd.map(lambda r: MatrixEntry(int(r[0]), int(r[1]), 1.0))
-        return CoordinateMatrix(entries).toBlockMatrix(block, block)
+        return CoordinateMatrix(entries, shape[0], shape[1]).toBlockMatrix(block, block)
+
+    def nonzero(item):
+        import numpy as np
+
+        (bi, bj), mat = item
+        values = mat.toArray()
+        ii, jj = np.nonzero(values)
+        return [(int(bi * block + i), int(bj * block + j), float(values[i, j])) for i, j in zip(ii, jj)]
 
     product = matrix(left).transpose().multiply(matrix(right))
-    rows = product.toCoordinateMatrix().entries.map(lambda e: (int(e.i), int(e.j), float(e.value)))
-    return spark.createDataFrame(rows, "i long, j long, v double").where(F.col("v") != 0)
+    return spark.createDataFrame(product.blocks.flatMap(nonzero), "i long, j long, v double")
 
 
 def polypharmacy_pairs(events: DataFrame, min_patients: int = 3, block: int = 1024) -> DataFrame:
@@ -65,14 +86,20 @@ def polypharmacy_pairs(events: DataFrame, min_patients: int = 3, block: int = 10
     rows = events.where(F.col("patient_id").isNotNull() & F.col("drug_id").isNotNull())
     incidence = rows.groupBy("patient_id", "drug_id").agg(
         F.max(F.coalesce(F.col("outcome") == "death", F.lit(False))).alias("fatal"))
-    # Dense column numbers for drugs (one row per drug), so blocks are full.
+    # Compact matrix coordinates: patients as rows, drugs (one row per drug) as columns.
+    patients = _compact_index(incidence, "patient_id", "r")
     drugs = incidence.select("drug_id").distinct()
     index = drugs.withColumn("j", F.row_number().over(Window.orderBy("drug_id")) - 1)
-    p = incidence.join(index, "drug_id").select("patient_id", "j", "fatal").cache()
-    pp = _block_product(spark, p.select("patient_id", "j"), p.select("patient_id", "j"), block)
-    d = p.where("fatal").select("patient_id", "j")
-    dp = _block_product(spark, d, p.select("patient_id", "j"), block)
-    dd = _block_product(spark, d, d, block)
+    p = (incidence.join(patients, "patient_id").join(F.broadcast(index), "drug_id")
+         .select("r", "j", "fatal").cache())
+    n_rows, n_cols = p.agg(F.max("r"), F.max("j")).first()
+    if n_rows is None:
+        return spark.createDataFrame([], "drug_a bigint, drug_b bigint, patients bigint, death_patients bigint")
+    shape = (int(n_rows) + 1, int(n_cols) + 1)
+    pp = _block_product(spark, p.select("r", "j"), p.select("r", "j"), shape, block)
+    d = p.where("fatal").select("r", "j")
+    dp = _block_product(spark, d, p.select("r", "j"), shape, block)
+    dd = _block_product(spark, d, d, shape, block)
     pairs = pp.where((F.col("i") < F.col("j")) & (F.col("v") >= min_patients))
     dp_ab = dp.select("i", "j", F.col("v").alias("dp_ab"))
     dp_ba = dp.select(F.col("j").alias("i"), F.col("i").alias("j"), F.col("v").alias("dp_ba"))
