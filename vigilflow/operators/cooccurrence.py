@@ -90,7 +90,7 @@ def polypharmacy_pairs(events: DataFrame, min_patients: int = 3, block: int = 10
     patients = _compact_index(incidence, "patient_id", "r")
     drugs = incidence.select("drug_id").distinct()
     index = drugs.withColumn("j", F.row_number().over(Window.orderBy("drug_id")) - 1)
-    p = (incidence.join(patients, "patient_id").join(F.broadcast(index), "drug_id")
+    p = (incidence.join(patients, "patient_id").join(index, "drug_id")
          .select("r", "j", "fatal").cache())
     n_rows, n_cols = p.agg(F.max("r"), F.max("j")).first()
     if n_rows is None:

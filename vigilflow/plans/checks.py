@@ -36,18 +36,18 @@ def layer_counts(events: DataFrame, patients: DataFrame, drugs: DataFrame,
 
 
 def _check(name: str, expected: DataFrame, actual: DataFrame) -> DataFrame:
-    e = expected.select(F.col("n").alias("expected"))
-    a = actual.select(F.col("n").alias("actual"))
-    return e.crossJoin(a).select(F.lit(name).alias("check_name"), "expected", "actual",
-                                 (F.col("expected") == F.col("actual")).alias("passed"))
+    """One check row; both counts are single-row aggregates read as scalar subqueries."""
+    e = expected.select(F.col("n")).scalar()
+    a = actual.select(F.col("n")).scalar()
+    return expected.sparkSession.range(1).select(
+        F.lit(name).alias("check_name"), e.alias("expected"), a.alias("actual"), (e == a).alias("passed"))
 
 
 def validate_layers(events: DataFrame, silver: DataFrame, signals: DataFrame,
                     trends: DataFrame, reportable: DataFrame) -> DataFrame:
     """Post-load checks as rows of (check_name, expected, actual, passed).
 
-    A failed check is reported, never raised, so the load still completes. The
-    cross joins pair single-row aggregates only.
+    A failed check is reported, never raised, so the load still completes.
     """
     def n(df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).cast("bigint").alias("n"))
