@@ -17,6 +17,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -113,45 +114,67 @@ def current_drug_signals(spark: SparkSession, sink_root: str, rules: Rules = DEF
 
 
 DEDUP_WINDOW_DAYS = 30
+# Hash buckets of report keys per shuffle partition.
+DEDUP_BUCKETS_PER_PARTITION = 4
 _DAY_MICROS = 86_400_000_000
-DEDUP_STATE = T.StructType([T.StructField("last_kept_us", T.LongType())])
+DEDUP_STATE = T.StructType([
+    T.StructField("keys", T.ArrayType(T.StringType())),
+    T.StructField("last_kept_us", T.ArrayType(T.LongType())),
+])
 
 
-def _dedup_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if pdf.empty:
-        return
-    pdf = pdf.sort_values(["received_at", "source_file"], kind="mergesort", na_position="first")
-    last = state.get[0] if state.exists else None
+def _dedup_bucket(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep or drop the reports of one hash bucket; state maps each report key to its last kept arrival."""
     window = DEDUP_WINDOW_DAYS * _DAY_MICROS
-    keep = []
-    for ts in pdf["received_at"]:
-        t = pd.Timestamp(ts).value // 1000
-        if last is None or t - last > window:
-            keep.append(True)
-            last = t
-        else:
-            keep.append(False)
-    state.update((last,))
-    state.setTimeoutTimestamp(last // 1000 + DEDUP_WINDOW_DAYS * 86_400_000)
-    kept = pdf[keep]
-    if not kept.empty:
-        yield kept[EVENT_COLUMNS]
-
-
-def start_dedup(reports: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    last: dict[str, int] = {}
+    if state.exists:
+        keys, times = state.get
+        last = dict(zip(keys, times))
+    frames = [f for f in batches if not f.empty]
+    if frames:
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        micros = pdf["received_at"].to_numpy(dtype="datetime64[us]").astype("int64")
+        order = np.lexsort((pdf["source_file"].astype(str).to_numpy(), micros))
+        report_keys = pdf["report_key"].to_numpy()
+        keep = []
+        for i in order:
+            k, t = report_keys[i], int(micros[i])
+            prev = last.get(k)
+            if prev is None or t - prev > window:
+                keep.append(i)
+                last[k] = t
+        if keep:
+            yield pdf.iloc[keep][EVENT_COLUMNS]
+    # A key whose window closed before the watermark can no longer drop anything.
+    horizon = state.getCurrentWatermarkMs() * 1000 - window
+    live = {k: t for k, t in last.items() if t >= horizon}
+    if live:
+        state.update((list(live.keys()), list(live.values())))
+        state.setTimeoutTimestamp(min(live.values()) // 1000 + 2 * DEDUP_WINDOW_DAYS * 86_400_000)
+    elif state.exists:
+        state.remove()
+
+
+def start_dedup(reports: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True,
+                buckets: int | None = None) -> StreamingQuery:
     """Drop resubmissions of a report that arrive within 30 days of its last kept copy.
 
-    Reports with equal report fields (nulls equal) form a group; its state is
-    the arrival time of the last kept copy and expires once the arrival-time
-    watermark has moved well past the 30-day window.
+    Reports with equal report fields (nulls equal) share a report key (the JSON
+    text of the seven fields, exact). Keys are spread over a fixed number of
+    hash buckets; each bucket's state maps its live keys to the arrival of their
+    last kept copy, so one state call handles many reports. Entries are dropped
+    once the arrival-time watermark is past their 30-day window. ``buckets``
+    defaults to a few per shuffle partition; it must stay fixed for the life of
+    the checkpoint.
     """
-    deduped = (reports.withWatermark("received_at", f"{DEDUP_WINDOW_DAYS} days")
-               .groupBy(*REPORT_FIELDS)
-               .applyInPandasWithState(_dedup_group, ADVERSE_EVENTS, DEDUP_STATE, "append",
+    if buckets is None:
+        partitions = int(reports.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = DEDUP_BUCKETS_PER_PARTITION * partitions
+    keyed = (reports.withWatermark("received_at", f"{DEDUP_WINDOW_DAYS} days")
+             .withColumn("report_key", F.to_json(F.struct(*REPORT_FIELDS)))
+             .withColumn("bucket", F.pmod(F.xxhash64("report_key"), F.lit(buckets))))
+    deduped = (keyed.groupBy("bucket")
+               .applyInPandasWithState(_dedup_bucket, ADVERSE_EVENTS, DEDUP_STATE, "append",
                                        GroupStateTimeout.EventTimeTimeout))
     writer = (deduped.writeStream.format("parquet").option("path", sink_path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
