@@ -68,10 +68,13 @@ def _snapshot_writer(root: str):
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The rows written by the newest batch of a snapshot sink."""
-    df = spark.read.parquet(root)
-    newest = df.select(F.max(BATCH)).scalar()
-    return df.where(F.col(BATCH) == newest).drop(BATCH)
+    """The rows written by the newest batch of a snapshot sink.
+
+    Only the batch number travels to the driver (from the folder listing); the
+    newest folder is then read on its own.
+    """
+    newest = spark.read.parquet(root).select(F.max(BATCH)).first()[0]
+    return spark.read.parquet(f"{root}/{BATCH}={newest}")
 
 
 def start_drug_signal_state(enriched: DataFrame, sink_root: str, checkpoint: str,
