@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigilflow.config import TIER_ORDER
 from vigilflow.functions.dates import lenient_month_start, month_of
@@ -44,15 +45,43 @@ def _danger_order() -> list[Column]:
             F.col("drug_name").asc_nulls_first(), F.col("drug_class").asc_nulls_first()]
 
 
+def ordered_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+    """Number rows 1, 2, ... in a total ``order`` without gathering them in one task.
+
+    The rows are range-partitioned and sorted, then ``zipWithIndex`` counts the
+    rows of each sorted partition and offsets the partitions, so every task
+    numbers only its own slice. The sorted rows are persisted while numbered and
+    the numbered rows are checkpointed to the session's checkpoint folder, so a
+    lost executor cannot renumber them. The order must be total (ties broken)
+    for the numbering to be unique.
+    """
+    spark = df.sparkSession
+    ordered = df.orderBy(*order)
+    schema = T.StructType([*ordered.schema.fields, T.StructField(name, T.IntegerType(), False)])
+    rows = ordered.rdd.persist()
+    try:
+        numbered = spark.createDataFrame(rows.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1)), schema)
+        if spark.sparkContext.getCheckpointDir():
+            out = numbered.checkpoint(eager=True)
+        else:
+            out = numbered.persist()
+            out.count()
+    finally:
+        rows.unpersist()
+    return out.orderBy(name)
+
+
 def _rank_rows(df: DataFrame, order: list[Column], k: int | None, name: str = "rank") -> DataFrame:
     """Number aggregated rows 1, 2, ... in ``order``; keep ranks up to ``k``.
 
-    With ``k`` the input is cut to the first ``k`` rows by a top-k sort before
-    numbering.
+    With ``k`` the input is first cut to ``k`` rows by a top-k sort, and the few
+    rows left are numbered in one window; without ``k`` the numbering is
+    distributed (``ordered_rank``).
     """
-    if k is not None:
-        df = df.orderBy(*order).limit(int(k))
-    ranked = df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+    if k is None:
+        return ordered_rank(df, order, name)
+    top = df.orderBy(*order).limit(int(k))
+    ranked = top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.orderBy(name)
 
 
