@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from vigilflow.operators import gold, silver
 from vigilflow.schemas import ADVERSE_EVENTS, DRUGS, EVENT_COLUMNS, PATIENTS

@@ -15,13 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilflow.operators.silver import enrich_events
-from vigilflow.schemas import DRUG_COLUMNS, PATIENT_COLUMNS
-
-FEEDS = {
-    "patients": ("patient_id", PATIENT_COLUMNS),
-    "drugs": ("drug_id", DRUG_COLUMNS),
-}
-
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
     """One row per change_seq (re-deliveries are exact copies)."""

@@ -48,7 +48,7 @@ def report_stream(spark: SparkSession, path: str, fmt: str = "parquet",
     return reader.load(path)
 
 
-def _trigger(writer, once: bool, **kwargs):
+def _trigger(writer, once: bool):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="0 seconds")
 
 
