@@ -167,3 +167,21 @@ def late_arrival_breaches(silver: DataFrame) -> DataFrame:
                 F.max(F.when(late > 0, late)).cast("int").alias("max_days_late"),
                 F.count(F.lit(1)).alias("reportable_received")))
     return agg.where(F.col("breaches") > 0)
+
+
+def outcome_mix_by_drug_class(silver: DataFrame) -> DataFrame:
+    """Per stored drug class (null a group) and outcome (trimmed, lowercased; null a group):
+    reports and their share of the class's reports."""
+    agg = (silver.groupBy("drug_class", normalise_term(F.col("outcome")).alias("outcome"))
+           .agg(F.count(F.lit(1)).alias("events")))
+    total = F.sum("events").over(Window.partitionBy("drug_class"))
+    return agg.withColumn("share_pct", (100.0 * F.col("events") / total).cast("double"))
+
+
+def signal_strength_by_class(signals: DataFrame) -> DataFrame:
+    """Per stored drug class (null a group): signal groups at each strength and how many need investigation."""
+    return signals.groupBy("drug_class").agg(
+        F.count(F.lit(1)).alias("signals"),
+        *[F.count_if(F.col("signal_strength") == s).alias(f"{s.lower()}_signals")
+          for s in ("STRONG", "MODERATE", "WEAK", "MINIMAL")],
+        F.count_if(F.col("requires_investigation")).alias("requiring_investigation"))

@@ -386,3 +386,11 @@ def event_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
 def reportable_workload_by_drug(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     return checks.reportable_workload_by_drug(_reportable(inp, sort=False), latest_arrival_date(inp.adverse_events))
+
+
+def outcome_mix_by_drug_class(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.outcome_mix_by_drug_class(_silver(Inputs(spark, root)))
+
+
+def signal_strength_by_class(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.signal_strength_by_class(_signals(Inputs(spark, root)))

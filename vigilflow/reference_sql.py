@@ -814,6 +814,27 @@ GROUP BY drug_id, drug_name
 _MORE["reportable_workload_by_drug"] = REPORTABLE_WORKLOAD_BY_DRUG_SQL
 
 
+OUTCOME_MIX_BY_DRUG_CLASS_SQL = with_silver("""
+SELECT drug_class, outcome, events,
+       CAST(100.0 AS DOUBLE) * events / sum(events) OVER (PARTITION BY drug_class) AS share_pct
+FROM (SELECT drug_class, lower(trim(outcome, {WS})) AS outcome, count(*) AS events FROM silver GROUP BY ALL)
+""")
+
+SIGNAL_STRENGTH_BY_CLASS_SQL = with_silver(f"""
+, signals AS ({SIGNALS_BODY})
+SELECT drug_class, count(*) AS signals,
+       count(*) FILTER (WHERE signal_strength = 'STRONG') AS strong_signals,
+       count(*) FILTER (WHERE signal_strength = 'MODERATE') AS moderate_signals,
+       count(*) FILTER (WHERE signal_strength = 'WEAK') AS weak_signals,
+       count(*) FILTER (WHERE signal_strength = 'MINIMAL') AS minimal_signals,
+       count(*) FILTER (WHERE requires_investigation) AS requiring_investigation
+FROM signals GROUP BY drug_class
+""")
+
+_MORE["outcome_mix_by_drug_class"] = OUTCOME_MIX_BY_DRUG_CLASS_SQL
+_MORE["signal_strength_by_class"] = SIGNAL_STRENGTH_BY_CLASS_SQL
+
+
 def all_queries() -> dict[str, str]:
     """Query name to reference SQL, for every query whose result SQL states exactly."""
     return {
