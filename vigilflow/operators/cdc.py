@@ -6,7 +6,9 @@ A feed row carries ``change_seq`` (commit order), ``op`` (I, U or D),
 change delivered twice (same ``change_seq``) counts once.
 
 The latest change per key comes from one ``max_by`` aggregate, which combines
-map-side, so a key with very many changes never gathers them in one task.
+map-side, and each change's successor comes from a range-partitioned sort and
+an equi-join on position, so a key with very many changes never gathers them
+in one task.
 """
 
 from __future__ import annotations
@@ -16,6 +18,42 @@ from pyspark.sql import functions as F
 
 from vigilflow.operators.silver import enrich_events
 
+def with_successor(rows: DataFrame, key: str, order: str, carried: list[str],
+                   partitions: int | None = None) -> DataFrame:
+    """Add ``next_<c>`` for each carried column: that column of the next row of the same key in ``order``.
+
+    The rows are range-partitioned and sorted by (key, order), so one key's rows
+    may span several partitions and no key is ever gathered in one task. Each
+    row's position comes from ``monotonically_increasing_id`` (partition number
+    in the high bits); the successor is the next position in the partition or,
+    for a partition's last row, the first position of the next non-empty
+    partition. It is found by an equi-join on the position. The sorted rows are
+    checkpointed (or persisted) so both uses see the same positions. ``order``
+    must be unique within a key.
+    """
+    spark = rows.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (rows.repartitionByRange(n, key, order).sortWithinPartitions(key, order)
+               .withColumn("_pos", F.monotonically_increasing_id()))
+    if spark.sparkContext.getCheckpointDir():
+        ordered = ordered.checkpoint(eager=True)
+    else:
+        ordered = ordered.persist()
+        ordered.count()
+    part = F.shiftright(F.col("_pos"), 33)
+    bounds = ordered.groupBy(part.alias("_part")).agg(F.min("_pos").alias("_first"), F.max("_pos").alias("_last"))
+    after = bounds.select("_part", "_last",
+                          F.min("_first").over(Window.orderBy("_part").rowsBetween(1, Window.unboundedFollowing))
+                          .alias("_next_first"))
+    located = ordered.join(F.broadcast(after), part == F.col("_part")).withColumn(
+        "_next_pos", F.when(F.col("_pos") == F.col("_last"), F.col("_next_first")).otherwise(F.col("_pos") + 1))
+    nxt = ordered.select(F.col("_pos").alias("_next_pos"), F.col(key).alias("_next_key"),
+                         *[F.col(c).alias(f"next_{c}") for c in carried])
+    joined = located.join(nxt, "_next_pos", "left")
+    same = F.col("_next_key") == F.col(key)
+    return joined.select(*rows.columns, *[F.when(same, F.col(f"next_{c}")).alias(f"next_{c}") for c in carried])
+
+
 def distinct_changes(changes: DataFrame) -> DataFrame:
     """One row per change_seq (re-deliveries are exact copies)."""
     return changes.dropDuplicates(["change_seq"])
@@ -50,9 +88,9 @@ def history_versions(snapshot: DataFrame, changes: DataFrame, key: str, columns:
     change. A delete closes the version before it and opens none.
     """
     ch = distinct_changes(changes)
-    by_seq = Window.partitionBy(key).orderBy("change_seq")
-    ordered = ch.select(key, "op", "change_seq", "changed_at", *[c for c in columns if c != key],
-                        F.lead("changed_at").over(by_seq).alias("valid_to"))
+    ordered = (with_successor(ch.select(key, "op", "change_seq", "changed_at", *[c for c in columns if c != key]),
+                              key, "change_seq", ["changed_at"])
+               .withColumnRenamed("next_changed_at", "valid_to"))
     change_versions = ordered.where(F.col("op").isin("I", "U")).select(
         *columns, "change_seq", F.col("changed_at").alias("valid_from"), "valid_to")
     first_change = ch.groupBy(key).agg(F.min_by("changed_at", "change_seq").alias("valid_to"))
@@ -70,9 +108,14 @@ def change_anomalies(snapshot: DataFrame, changes: DataFrame, key: str, source:
     insert or update, or, with no earlier change, when the snapshot holds it.
     """
     ch = distinct_changes(changes).select(key, "op", "change_seq")
-    prev = F.lag("op").over(Window.partitionBy(key).orderBy("change_seq"))
+    # The op a change meets is the op of its predecessor: each change passes its
+    # op on to its successor.
+    passed_on = with_successor(ch, key, "change_seq", ["change_seq"]).where(F.col("next_change_seq").isNotNull())
+    prev = passed_on.select(F.col(key).alias("_k"), F.col("next_change_seq").alias("_seq"),
+                            F.col("op").alias("prev_op"))
     in_snapshot = snapshot.select(key).distinct().withColumn("in_snapshot", F.lit(True))
-    staged = (ch.withColumn("prev_op", prev).join(in_snapshot, key, "left")
+    staged = (ch.join(prev, (F.col(key) == F.col("_k")) & (F.col("change_seq") == F.col("_seq")), "left")
+              .drop("_k", "_seq").join(in_snapshot, key, "left")
               .withColumn("present", F.when(F.col("prev_op").isNull(),
                                             F.coalesce(F.col("in_snapshot"), F.lit(False)))
                           .otherwise(F.col("prev_op").isin("I", "U"))))
