@@ -88,8 +88,7 @@ def polypharmacy_pairs(events: DataFrame, min_patients: int = 3, block: int = 10
         F.max(F.coalesce(F.col("outcome") == "death", F.lit(False))).alias("fatal"))
     # Compact matrix coordinates: patients as rows, drugs (one row per drug) as columns.
     patients = _compact_index(incidence, "patient_id", "r")
-    drugs = incidence.select("drug_id").distinct()
-    index = drugs.withColumn("j", F.row_number().over(Window.orderBy("drug_id")) - 1)
+    index = _compact_index(incidence, "drug_id", "j")
     p = (incidence.join(patients, "patient_id").join(index, "drug_id")
          .select("r", "j", "fatal").cache())
     n_rows, n_cols = p.agg(F.max("r"), F.max("j")).first()
@@ -106,8 +105,10 @@ def polypharmacy_pairs(events: DataFrame, min_patients: int = 3, block: int = 10
     dd_ab = dd.select("i", "j", F.col("v").alias("dd"))
     joined = (pairs.join(dp_ab, ["i", "j"], "left").join(dp_ba, ["i", "j"], "left").join(dd_ab, ["i", "j"], "left")
               .fillna(0.0, ["dp_ab", "dp_ba", "dd"]))
-    ia = index.select(F.col("j").alias("i"), F.col("drug_id").alias("drug_a"))
-    ib = index.select("j", F.col("drug_id").alias("drug_b"))
+    ia = index.select(F.col("j").alias("i"), F.col("drug_id").alias("drug_i"))
+    ib = index.select("j", F.col("drug_id").alias("drug_j"))
+    # Counts are symmetric; each unordered pair appears once (i < j) and is named with drug_a < drug_b.
     return joined.join(ia, "i").join(ib, "j").select(
-        "drug_a", "drug_b", F.col("v").cast("bigint").alias("patients"),
+        F.least("drug_i", "drug_j").alias("drug_a"), F.greatest("drug_i", "drug_j").alias("drug_b"),
+        F.col("v").cast("bigint").alias("patients"),
         (F.col("dp_ab") + F.col("dp_ba") - F.col("dd")).cast("bigint").alias("death_patients"))
