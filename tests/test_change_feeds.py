@@ -83,3 +83,27 @@ def test_anomalies(spark):
     feed = spark.createDataFrame(CHANGES, DRUG_UPDATES)
     got = {(r.change_seq, r.kind) for r in cdc.change_anomalies(snap, feed, "drug_id", "drugs").collect()}
     assert got == {(12, "redelivered"), (13, "update_missing"), (14, "insert_existing"), (15, "delete_missing")}
+
+
+def test_stored_silver_merge_equals_rebuild_and_is_idempotent(spark, scratch):
+    from vigilflow.operators import silver
+    from vigilflow.schemas import ADVERSE_EVENTS, PATIENT_COLUMNS, PATIENT_UPDATES, PATIENTS
+
+    snap = spark.createDataFrame(SNAPSHOT, DRUGS)
+    feed = spark.createDataFrame(CHANGES, DRUG_UPDATES)
+    patients = spark.createDataFrame([(1, 70, "F", 60.0, True, None, None), (2, 30, "M", 80.0, None, None, None)],
+                                     PATIENTS)
+    patient_feed = spark.createDataFrame([(1, "U", _at(1), 2, 70, "M", 80.0, True, True, True)], PATIENT_UPDATES)
+    events = spark.createDataFrame(
+        [(p, d, "2024-01-05", "rash", "mild", "death" if d == 3 else "mild", "nurse", _at(d or 0), f"f{d}")
+         for p in (1, 2, None) for d in (1, 2, 3, 4, 5, 6, None)], ADVERSE_EVENTS)
+    seed = silver.enrich_events(events, patients, snap)
+    store = f"{scratch}/silver"
+    merged = dimensions.merge_silver_changes(spark, store, seed, events, patients, snap, patient_feed, feed,
+                                             PATIENT_COLUMNS, DRUG_COLUMNS)
+    rebuilt = silver.enrich_events(events, cdc.apply_change_feed(patients, patient_feed, "patient_id", PATIENT_COLUMNS),
+                                   cdc.apply_change_feed(snap, feed, "drug_id", DRUG_COLUMNS))
+    assert _rows(merged) == _rows(rebuilt.select(*merged.columns))
+    again = dimensions.merge_silver_changes(spark, store, seed, events, patients, snap, patient_feed, feed,
+                                            PATIENT_COLUMNS, DRUG_COLUMNS)
+    assert _rows(again) == _rows(merged)
