@@ -1,15 +1,12 @@
 """Byte-level BPE encoding and decoding with a lazily built finite-state transducer.
 
-The merge ranks are never applied to whole texts. Instead a transducer reads a
-piece of text byte by byte. Its state holds only the bytes whose tokens later
-bytes could still change, with the token that ends at each place in them; when
-all possible continuations agree on the next tokens, a transition emits these
-and drops their bytes. States and transitions are worked out when first needed
-and then looked up, so a run of any length costs time in proportion to it.
-
-What makes this exact: a sequence of tokens is the BPE encoding of its bytes
-if and only if every two neighbours are the encoding of their own bytes. So the
-last token of each prefix follows from the last tokens of shorter prefixes.
+The merge ranks are never applied to whole texts. They define a transducer that
+walks from token to token: a step is allowed if merging the bytes of both tokens
+gives back just these two. A sequence of tokens is the BPE encoding of its bytes if
+and only if all its neighbours pass this test, so exactly one path spells a text.
+Which step to take for the next bytes is worked out when first needed and then
+looked up. Texts of any length, runs of one letter included, take time in
+proportion to their length.
 
 Null text encodes as the empty text: no tokens, and decodes to the empty text.
 """
@@ -19,8 +16,7 @@ from __future__ import annotations
 import base64
 import codecs
 from array import array
-from bisect import insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -43,26 +39,27 @@ DECODE_BLOCK = 65_536
 
 
 class Transducer:
-    """Encodes byte strings by merge ranks; ``limit`` bounds the kept transitions and pair checks.
+    """Encodes byte strings by merge ranks; ``limit`` bounds the arcs that are kept.
 
-    A state is the bytes whose tokens are still open and, for places in them,
-    the token that ends there in the encoding of what was read up to that place.
+    Its states are tokens: the one written last. An arc from one token to the next
+    reads the bytes of the next, and exists if merging would keep the two apart.
     """
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], limit: int = 200_000):
         self.ranks = ranks
         self.words = {i: w for w, i in ranks.items()}
-        self.starts = {w[:n] for w in ranks for n in range(1, len(w))}
+        # For everything that begins a token, the longest token that begins it.
+        self.spelled: dict[bytes, int] = {}
+        for start in sorted({w[:n] for w in ranks for n in range(1, len(w) + 1)}, key=len):
+            self.spelled[start] = ranks[start] if start in ranks else self.spelled[start[:-1]]
+        self.shorter = Memo(self._shorter, limit=len(ranks) + 1)
         self.halves = Memo(self._halves, limit=len(ranks) + 1)
-        self.apart = Memo(self._apart, limit=limit)
-        self.limit = limit
-        self.restart()
+        self.arcs = Memo(self._arc, limit=limit)
 
-    def restart(self) -> None:
-        """Forget all states but the first, which has read nothing."""
-        self.states = [(b"", ((0, None),))]
-        self.numbers = {self.states[0]: 0}
-        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
+    def _shorter(self, token: int) -> int | None:
+        """The longest token that begins ``token`` and is shorter."""
+        word = self.words[token]
+        return next((self.ranks[word[:n]] for n in range(len(word) - 1, 0, -1) if word[:n] in self.ranks), None)
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``; None for a single byte."""
@@ -74,14 +71,13 @@ class Transducer:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return (self.ranks[parts[0]], self.ranks[parts[1]]) if len(parts) == 2 else None
 
-    def _apart(self, pair: tuple[int, int]) -> bool:
+    def apart(self, left: int, right: int) -> bool:
         """Whether merging the bytes of two neighbours gives back just these two tokens.
 
         Undo the latest merge beside the border again and again. The tokens that
         then touch would have merged across the border if that merge ranks before
         the one that was undone; of equal merges the leftmost goes first.
         """
-        left, right = pair
         after_left = after_right = len(self.ranks) + 1  # ranks of the merges that use up left and right
         while True:
             across = self.ranks.get(self.words[left] + self.words[right])
@@ -95,58 +91,50 @@ class Transducer:
             else:
                 return True
 
-    def step(self, state: tuple, byte: int) -> tuple[tuple, tuple[int, ...]]:
-        """The state after one more byte, and the tokens that are now certain."""
-        data = state[0] + bytes((byte,))
-        end, last = len(data), dict(state[1])
-        for start, before in state[1]:
-            token = self.ranks.get(data[start:])
-            if token is not None and (before is None or self.apart[before, token]):
-                last[end] = token
-                break
-        # Later tokens start at the end or where the bytes so far begin a longer token.
-        # Follow their paths back to where they meet: what lies before is certain.
-        front = [p for p in last if p == end or data[p:] in self.starts]
-        used = set(front)
-        while len(front) > 1:
-            top = front.pop()
-            back = top - len(self.words[last[top]])
-            if back not in front:
-                insort(front, back)
-                used.add(back)
-        sure = p = front[0]
-        done = []
-        while p:
-            done.append(last[p])
-            p -= len(self.words[last[p]])
-        return (data[sure:], tuple((p - sure, last[p]) for p in sorted(used))), tuple(done[::-1])
+    def _arc(self, ends: tuple[int, int]) -> int | None:
+        """The longest token that may follow the first of ``ends`` and begins the second."""
+        state, token = ends
+        while token is not None and not self.apart(state, token):
+            token = self.shorter[token]
+        return token
 
     def encode(self, data: bytes) -> list[int]:
-        """The token ids of one piece of text."""
+        """The token ids of one piece of text.
+
+        The longest possible arc is taken first. Where no arc leads on, the last
+        one is taken back for a shorter one, so a token is certain once the bytes
+        after it have been read as far as a longer token could reach. No place is
+        left twice in vain, so time grows with the length only.
+        """
         whole = self.ranks.get(data)
         if whole is not None:
             return [whole]
-        if len(self.moves) >= self.limit:
-            self.restart()
-        out: list[int] = []
-        at = 0
-        for byte in data:
-            move = self.moves.get(at << 8 | byte)
-            if move is None:
-                state, sure = self.step(self.states[at], byte)
-                to = self.numbers.setdefault(state, len(self.states))
-                if to == len(self.states):
-                    self.states.append(state)
-                move = self.moves[at << 8 | byte] = to, sure
-            at = move[0]
-            if move[1]:
-                out += move[1]
-        rest, last = self.states[at]
-        last, p, tail = dict(last), len(rest), []
-        while p:
-            tail.append(last[p])
-            p -= len(self.words[last[p]])
-        return out + tail[::-1]
+        spelled, words, arcs = self.spelled, self.words, self.arcs
+        path: list[int] = []
+        dead: set[int] = set()
+        at, end = 0, len(data)
+        while at < end:
+            token = spelled[data[at:at + 1]]  # becomes the longest token that the next bytes spell
+            for stop in range(at + 2, end + 1):
+                longer = spelled.get(data[at:stop])
+                if longer is None:
+                    break
+                token = longer
+            while True:
+                if path:
+                    token = arcs[path[-1], token]
+                if token is None:
+                    dead.add(at)
+                    last = path.pop()
+                    at -= len(words[last])
+                    token = self.shorter[last]
+                elif at + len(words[token]) in dead:
+                    token = self.shorter[token]
+                else:
+                    break
+            path.append(token)
+            at += len(words[token])
+        return path
 
 
 class ByteBPE:
@@ -158,7 +146,7 @@ class ByteBPE:
         self.bytes_of = [self.transducer.words.get(i, b"") for i in range(max(ranks.values(), default=-1) + 1)]
         self.lengths = np.array([len(w) for w in self.bytes_of], np.int64)
         self.pieces = regex.compile(pattern).findall
-        self.spaced = Memo(lambda word: self._packed(" " + word))
+        self.spaced = Memo(lambda word: self._packed(" " + word), limit=500_000)
 
     def _packed(self, text: str) -> bytes:
         encode = self.transducer.encode
@@ -169,16 +157,15 @@ class ByteBPE:
         words = _INNER_SPACE.split(text) if _SPACE_RUN.search(text) else text.split(" ")
         return np.frombuffer(self._packed(words[0]) + b"".join(map(self.spaced.__getitem__, words[1:])), np.int32)
 
-    def decode(self, ids: Iterable[int]) -> Iterator[str]:
-        """The text of a stream of ids, in parts.
+    def decode(self, ids: np.ndarray) -> Iterator[str]:
+        """The text of a row of ids, in parts.
 
         Tokens can end inside a character, so the UTF-8 decoder keeps its state
         from one block to the next and gives out only whole characters.
         """
         machine = codecs.getincrementaldecoder("utf-8")("replace")
-        ids = ids if isinstance(ids, list) else list(ids)
         for at in range(0, len(ids), DECODE_BLOCK):
-            yield machine.decode(b"".join([self.bytes_of[i] for i in ids[at:at + DECODE_BLOCK]]))
+            yield machine.decode(b"".join([self.bytes_of[i] for i in ids[at:at + DECODE_BLOCK].tolist()]))
         yield machine.decode(b"", final=True)
 
 
@@ -214,7 +201,8 @@ def text_of_ids(ids: Column, rank_lines: bytes) -> Column:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = codec(rank_lines)
         for rows in batches:
-            yield pa.array(["".join(bpe.decode(ids or [])) for ids in rows.to_pylist()], pa.string())
+            ends, ids = rows.offsets.to_numpy(), rows.values.to_numpy()
+            yield pa.array(["".join(bpe.decode(ids[a:b])) for a, b in zip(ends, ends[1:], strict=False)], pa.string())
 
     return decoded(ids)
 
