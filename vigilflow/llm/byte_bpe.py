@@ -22,7 +22,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vigilflow.llm.memo import Memo
@@ -175,9 +175,9 @@ def codec(rank_lines: bytes) -> ByteBPE:
     return ByteBPE(rank_lines)
 
 
-def read_ranks(spark: SparkSession, path: str) -> bytes:
-    """The rank file at ``path``: one line per token, so its size is that of the vocabulary."""
-    return b"\n".join(bytes(row.value, "ascii") for row in spark.read.text(path).collect())
+def _id_lists(rows: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([*rows, np.empty(0, np.int32)]))
 
 
 def token_ids(text: Column, rank_lines: bytes) -> Column:
@@ -187,15 +187,13 @@ def token_ids(text: Column, rank_lines: bytes) -> Column:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = codec(rank_lines)
         for texts in batches:
-            rows = [bpe.encode(t or "") for t in texts.to_pylist()]
-            ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate([*rows, np.empty(0, np.int32)]))
+            yield _id_lists([bpe.encode(t.as_py() or "") for t in texts])
 
     return encoded(text)
 
 
 def text_of_ids(ids: Column, rank_lines: bytes) -> Column:
-    """The text that a column of id arrays stands for."""
+    """The text that a column of id arrays stands for; null ids stand for the empty text."""
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -207,7 +205,15 @@ def text_of_ids(ids: Column, rank_lines: bytes) -> Column:
     return decoded(ids)
 
 
-def round_trip(docs: DataFrame, rank_lines: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Per document its token ids and the text that they decode to."""
-    ids = docs.select(id_column, token_ids(F.col(text_column), rank_lines).alias("token_ids"))
-    return ids.select(id_column, "token_ids", text_of_ids(F.col("token_ids"), rank_lines).alias("decoded"))
+def round_trip(text: Column, rank_lines: bytes) -> Column:
+    """``(token_ids, decoded)``: the ids of a text and the text that these decode to, in one pass over the rows."""
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = codec(rank_lines)
+        for texts in batches:
+            rows = [bpe.encode(t.as_py() or "") for t in texts]
+            decoded = pa.array(("".join(bpe.decode(ids)) for ids in rows), pa.string())
+            yield pa.StructArray.from_arrays([_id_lists(rows), decoded], ["token_ids", "decoded"])
+
+    return there_and_back(text)

@@ -74,8 +74,9 @@ def tokens_per_line(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document a digest of its token ids and of the text that they decode to."""
-    found = byte_bpe.round_trip(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.tiktoken"))
-    return found.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+    found = byte_bpe.round_trip(F.col("text"), _tokenizer("byte_bpe_50k.tiktoken"))
+    docs = _table(spark, folder, "documents").select("doc_id", found.alias("found")).select("doc_id", "found.*")
+    return docs.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
