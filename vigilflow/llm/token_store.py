@@ -14,6 +14,7 @@ Documents without an id come first; rows with equal ids lie side by side.
 from __future__ import annotations
 
 import re
+import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from vigilflow.llm.memo import Memo
 
@@ -46,10 +47,15 @@ class WordEncoder:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.encode_special_tokens = True
         self.encode_all = tokenizer.encode_batch_fast
+        self.merge = tokenizer.model.tokenize
+        self.spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.words = Memo(self._word)
         self.cores = Memo(self._core)
 
     def _core(self, text: str) -> bytes:
+        if text.isalpha() and unicodedata.is_normalized("NFC", text):  # one piece already: only merges are left
+            spelled = text if text.isascii() else self.spell(text)[0][0]
+            return array("i", [token.id for token in self.merge(spelled)]).tobytes()
         return array("i", self.encode_all([text], add_special_tokens=False)[0].ids).tobytes()
 
     def _word(self, word: str) -> bytes:
@@ -57,7 +63,7 @@ class WordEncoder:
         core = word.rstrip(_PUNCTUATION)
         if core.isalpha() and "Σ" not in core:  # its lower case depends on what follows
             return self.cores[core.lower()] + (self.cores[word[len(core):]] if len(core) < len(word) else b"")
-        return self._core(word)
+        return array("i", self.encode_all([word], add_special_tokens=False)[0].ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         if _CONTROL_SPACE.search(text):
