@@ -1,11 +1,12 @@
 """Document fingerprints that notice reordering: order MinHash, in native expressions.
 
 A text's k-mers are its runs of ``K`` words, each numbered by how often it has
-occurred before, so that repeats count. Every k-mer falls into one of
-``COMPONENTS`` bins by its hash. In each bin the ``KEPT`` smallest are taken,
-put back into text order and hashed as a tuple. Two texts agree in a component
-only if they share its k-mers *and* have them in the same order, so the share of
-equal components falls with the edit distance, not just with the words in common.
+occurred before, so that repeats count. Their hashes deal them out to
+``COMPONENTS`` components with two classes each. The k-mer with the smallest hash
+of each class is kept; the two of a component are put back into text order and
+hashed as a tuple. Two texts agree in a component only if they share its k-mers
+*and* have them in the same order, so the share of equal components falls with the
+edit distance, not just with the words in common.
 
 A text of fewer than ``K`` words is one k-mer; null, empty and blank texts have
 none, and an all-empty fingerprint. Equal texts have equal fingerprints.
@@ -17,43 +18,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 K = 2
-KEPT = 2
 COMPONENTS = 64
-#: Hexadecimal digits per component; ``EMPTY`` stands for a bin without k-mers.
+#: Hexadecimal digits per component; ``EMPTY`` stands for a component without k-mers.
 DIGITS = 4
 EMPTY = "-" * DIGITS
-#: Ranges of ids per shuffle partition, so that partitions come out even.
-RANGES_PER_PARTITION = 8
+#: Tasks per shuffle partition: a text's k-mers take several times its space while they are sorted.
+TASKS_PER_PARTITION = 4
+#: Ranges of ids per task, so that tasks come out even, and at most so many in all.
+RANGES_PER_TASK, MOST_RANGES = 4, 16_384
 
 
-def fingerprints(texts: DataFrame, keys: list[str], text_column: str, carried: tuple[str, ...] = ()) -> DataFrame:
-    """``keys`` and ``carried`` with the ``fingerprint`` of each text; the keys must tell the rows apart.
+def fingerprints(texts: DataFrame, keys: list[str], text_column: str) -> DataFrame:
+    """``keys`` with the ``fingerprint`` of each text; the keys must tell the rows apart.
 
     If ``texts`` is already partitioned by some of the keys, nothing is shuffled.
-    Carried values travel beside the first k-mer of a text only.
     """
     words = F.filter(F.split(F.coalesce(text_column, F.lit("")), r"\s+"), lambda w: w != "")
     runs = F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - K, F.lit(0))),
                        lambda i: F.xxhash64(F.slice("words", i + 1, K)))
-    kmers = (texts.select(*keys, *carried, words.alias("words"))
-             .select(*keys, *carried, F.posexplode_outer(F.when(F.size("words") > 0, runs)).alias("place", "kmer")))
-    first = F.coalesce(F.col("place") == 0, F.lit(True))
-    beside = [F.when(first, F.col(c)).alias(c) for c in carried]
+    kmers = (texts.select(*keys, words.alias("words"))
+             .select(*keys, F.posexplode_outer(F.when(F.size("words") > 0, runs)).alias("place", "kmer")))
     seen = F.row_number().over(Window.partitionBy(*keys, "kmer").orderBy("place"))
     value = F.when(F.col("kmer").isNotNull(), F.xxhash64("kmer", seen))
-    numbered = kmers.select(*keys, *beside, "place", value.alias("value"))
-    bins = numbered.withColumn("bin", F.pmod("value", F.lit(COMPONENTS)).cast("int"))
-    rank = F.row_number().over(Window.partitionBy(*keys, "bin").orderBy("value", "place"))
-    least = bins.withColumn("rank", rank).filter((F.col("rank") <= KEPT) | first)
-    tuples = F.collect_list(F.when(F.col("rank") <= KEPT, F.struct("place", "value")))
-    ordered = F.transform(F.array_sort(tuples), lambda x: x["value"])
-    part = F.right(F.lpad(F.hex(F.xxhash64(ordered)), 16, "0"), F.lit(DIGITS))
-    parts = least.groupBy(*keys, "bin").agg(part.alias("part"), *[F.max(c).alias(c) for c in carried])
-    by_bin = F.map_from_entries(F.collect_list(F.when(F.col("bin").isNotNull(), F.struct("bin", "part"))))
+    numbered = kmers.select(*keys, "place", value.alias("value"))
+    one, other = (F.when(F.pmod("value", F.lit(2)) == side, F.col("value")) for side in (0, 1))
+    least = (numbered.withColumn("component", F.pmod(F.shiftright("value", 1), F.lit(COMPONENTS)).cast("int"))
+             .groupBy(*keys, "component")
+             .agg(F.min(one).alias("one"), F.min_by("place", one).alias("place_of_one"),
+                  F.min(other).alias("other"), F.min_by("place", other).alias("place_of_other")))
+    in_order = F.when(F.col("place_of_one") > F.col("place_of_other"), F.xxhash64("other", "one"))
+    part = F.right(F.lpad(F.hex(F.coalesce(in_order, F.xxhash64("one", "other"))), 16, "0"), F.lit(DIGITS))
+    filled = F.when(F.col("component").isNotNull(), F.struct("component", part))
     whole = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(COMPONENTS - 1)),
-                                     lambda b: F.coalesce(F.col("parts")[b], F.lit(EMPTY))), "")
-    return (parts.groupBy(*keys).agg(by_bin.alias("parts"), *[F.max(c).alias(c) for c in carried])
-            .select(*keys, *carried, F.lower(whole).alias("fingerprint")))
+                                     lambda c: F.coalesce(F.col("parts")[c], F.lit(EMPTY))), "")
+    return (least.groupBy(*keys).agg(F.map_from_entries(F.collect_list(filled)).alias("parts"))
+            .select(*keys, F.lower(whole).alias("fingerprint")))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -79,7 +78,8 @@ def under_splices(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     documents without one count as the lowest.
     """
     spark = docs.sparkSession
-    ranges = RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = TASKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(RANGES_PER_TASK * tasks, MOST_RANGES)
     cuts = docs.select(F.percentile_approx(id_column, [i / ranges for i in range(1, ranges)], 100 * ranges)).first()[0]
     cuts = F.array(*map(F.lit, sorted(set(cuts or [])))).cast("array<long>")
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"),
@@ -93,21 +93,21 @@ def under_splices(docs: DataFrame, id_column: str = "doc_id", text_column: str =
               .select("lowest", F.col("id").alias("across_id"), F.col("text").alias("across_text")))
 
     order = Window.partitionBy("range").orderBy(F.desc("id"))
-    paired = (rows.withColumn("next_id", F.lead("id").over(order)).withColumn("next_text", F.lead("text").over(order))
+    paired = (rows.repartition(tasks, "range").withColumn("next_id", F.lead("id").over(order)).withColumn("next_text", F.lead("text").over(order))
               .join(F.broadcast(across), F.col("next_id").isNull() & (F.col("id") == F.col("lowest")), "left"))
     length = F.char_length("text")
     half = F.floor(length / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), length - half),
                       F.substring(F.coalesce("next_text", "across_text"), F.lit(1), half))
-    both = (paired.select("range", "id", F.coalesce("next_id", "across_id").alias("next_id"), "text",
-                          length.cast("long").alias("n_chars"), edited.alias("edited"))
-            .select("range", "id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                    F.posexplode(F.array("text", "edited")).alias("version", "text")))
-    prints = fingerprints(both, ["range", "id", "version"], "text", ("next_id", "n_chars", "edited_sha256"))
+    paired = paired.select("range", "id", F.coalesce("next_id", "across_id").alias("next_id"), "text", edited.alias("edited"))
+    both = paired.select("range", "id", F.posexplode(F.array("text", "edited")).alias("version", "text"))
     version = lambda number: F.max(F.when(F.col("version") == number, F.col("fingerprint")))
-    found = (prints.groupBy("range", "id")
-             .agg(version(0).alias("fingerprint"), version(1).alias("edited_fingerprint"),
-                  *[F.max(c).alias(c) for c in ("next_id", "n_chars", "edited_sha256")]).checkpoint())
+    prints = (fingerprints(both, ["range", "id", "version"], "text").groupBy("range", "id")
+              .agg(version(0).alias("fingerprint"), version(1).alias("edited_fingerprint")))
+    # The digests stay apart until here, so that they are not copied beside every k-mer.
+    digests = paired.select(F.col("id").alias("of"), "next_id", F.char_length("text").cast("long").alias("n_chars"),
+                            F.sha2("edited", 256).alias("edited_sha256"))
+    found = prints.join(digests, F.col("id").eqNullSafe(F.col("of"))).drop("of", "range").checkpoint()
     following = found.select(F.col("id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
     return found.join(following, "next_id", "left").select(
         F.col("id").alias(id_column), "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
