@@ -129,7 +129,8 @@ def elderly_high_risk(silver: DataFrame) -> DataFrame:
     out = silver.where((F.col("age") >= 65) & is_high_risk(F.col("risk_tier")) & cond).select(
         "patient_id", "age", "gender", "has_diabetes", "has_hypertension", "has_kidney_disease",
         "drug_id", "drug_name", "event_date", "symptoms", "outcome", "total_score", "risk_tier")
-    return out.orderBy(F.col("total_score").desc())
+    # Few distinct scores: a row hash splits each of them over many tasks of the sort.
+    return out.orderBy(F.col("total_score").desc(), F.xxhash64(*out.columns))
 
 
 def monthly_change(trends: DataFrame) -> DataFrame:

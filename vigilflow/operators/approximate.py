@@ -57,8 +57,13 @@ def heavy_hitter_symptoms(silver: DataFrame, share: float = 0.01) -> DataFrame:
 
 def stratified_event_sample(silver: DataFrame, seed: int = 42,
                             fractions: Mapping[str, float] = DEFAULT_TIER_FRACTIONS) -> DataFrame:
-    """Each row kept independently with its tier's fraction (1.0 keeps the whole tier)."""
+    """Rows kept with their tier's fraction (1.0 keeps the whole tier).
+
+    The draw is a hash of the seed and the row, so it does not depend on how the
+    data is split into tasks. Exact copies of a row are kept or left out together.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), *silver.columns), F.lit(2**40)) / 2**40
     f = F.lit(0.0)
     for tier, frac in fractions.items():
         f = F.when(F.col("risk_tier") == tier, F.lit(float(frac))).otherwise(f)
-    return silver.where(F.rand(seed) < f).select(*SAMPLE_COLUMNS)
+    return silver.where(draw < f).select(*SAMPLE_COLUMNS)

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,11 +46,16 @@ def outcome_features(silver: DataFrame) -> DataFrame:
         (normalise_term(F.col("outcome")) == "death").alias("died"))
 
 
+#: Places that symptom terms are hashed into, for the outcome model and for drug profiles.
+TERM_BUCKETS = 2**15
+PROFILE_BUCKETS = 512
+
+
 def death_model_pipeline(seed: int = 42) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL],
                             handleInvalid="keep")
-    terms = CountVectorizer(inputCol="terms", outputCol="terms_v", binary=True, minDF=2.0)
+    terms = HashingTF(inputCol="terms", outputCol="terms_v", binary=True, numFeatures=TERM_BUCKETS)
     assembler = VectorAssembler(
         inputCols=["terms_v", *[f"{c}_v" for c in CATEGORICAL], "age_x", "age_unknown", "diabetes_x",
                    "hypertension_x", "kidney_x", "black_box_x"],
@@ -80,31 +85,25 @@ def score_death_model(silver: DataFrame, model_path: str, split: dt.datetime = M
                          vector_to_array("probability")[1].alias("p_death"))
 
 
-def symptom_profile_clusters(events: DataFrame, drugs: DataFrame, k: int = 8, seed: int = 42,
-                             min_drugs_per_term: int = 2) -> DataFrame:
+def symptom_profile_clusters(events: DataFrame, drugs: DataFrame, k: int = 8, seed: int = 42) -> DataFrame:
     """Group drugs by the share of each symptom among their reports' mentions (k-means).
 
-    Terms mentioned for fewer than ``min_drugs_per_term`` drugs carry no shared
-    signal and are left out of the profile. Each drug's profile is built from
-    per-(drug, term) counts, so its size is the vocabulary, not its report count.
+    Every term counts; terms are hashed into ``PROFILE_BUCKETS`` places, so a
+    drug's profile has the same small size whatever reporters write.
     """
     mentions = (events.where(F.col("drug_id").isNotNull())
                 .select("drug_id", F.explode(symptom_set(F.col("symptoms"))).alias("term"))
                 .groupBy("drug_id", "term").agg(F.count(F.lit(1)).alias("n")))
-    shared = mentions.groupBy("term").agg(F.count(F.lit(1)).alias("drugs")).where(
-        F.col("drugs") >= min_drugs_per_term)
-    vocab = shared.select("term", (F.row_number().over(Window.orderBy("term")) - 1).alias("i"))
-    size = vocab.count()
-    per = mentions.join(vocab, "term").withColumn(
-        "share", F.col("n") / F.sum("n").over(Window.partitionBy("drug_id")))
-    profiles = per.groupBy("drug_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("i", "share"))).alias("m"),
-        F.sum("n").alias("mentions"),
-        F.slice(F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("neg"), F.col("term")))), 1, 3)
-        .alias("top"))
+    places = (mentions.groupBy("drug_id", F.pmod(F.xxhash64("term"), F.lit(PROFILE_BUCKETS)).cast("int").alias("i"))
+              .agg(F.sum("n").alias("n")))
+    rank = F.row_number().over(Window.partitionBy("drug_id").orderBy(F.desc("n"), "term"))
+    top = (mentions.withColumn("rank", rank).where(F.col("rank") <= 3).groupBy("drug_id")
+           .agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("top")))
+    profiles = places.groupBy("drug_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("i", "n"))).alias("m"), F.sum("n").alias("mentions")).join(top, "drug_id")
     dense = profiles.select("drug_id", "mentions", F.col("top.term").alias("top_symptoms"), array_to_vector(
-        F.transform(F.sequence(F.lit(0), F.lit(max(size, 1) - 1)), lambda i: F.coalesce(F.col("m")[i], F.lit(0.0)))
-    ).alias("features"))
+        F.transform(F.sequence(F.lit(0), F.lit(PROFILE_BUCKETS - 1)),
+                    lambda i: F.coalesce(F.col("m")[i] / F.col("mentions"), F.lit(0.0)))).alias("features"))
     n_drugs = dense.count()
     model = KMeans(k=max(1, min(k, n_drugs)), seed=seed, featuresCol="features", predictionCol="cluster").fit(dense)
     names = drugs.groupBy("drug_id").agg(F.min("drug_name").alias("drug_name"), F.min("drug_class").alias("drug_class"))
@@ -113,10 +112,10 @@ def symptom_profile_clusters(events: DataFrame, drugs: DataFrame, k: int = 8, se
                     F.col("mentions").cast("bigint"), "top_symptoms"))
 
 
-def event_volume_forecast(silver: DataFrame, horizon: int = 6, history_months: int = 24) -> DataFrame:
+def event_volume_forecast(silver: DataFrame, horizon: int = 6) -> DataFrame:
     """Monthly report volume per drug class for the ``horizon`` months after the last event month.
 
-    A least-squares line per class over its last ``history_months`` months (gap
+    A least-squares line per class over all months since the first (gap
     months count 0), fitted from per-class sums in one aggregation, with an
     approximate 95% band from the residual spread. Forecasts are floored at 0.
     """
@@ -124,10 +123,12 @@ def event_volume_forecast(silver: DataFrame, horizon: int = 6, history_months: i
     per = (silver.select("drug_class", m.alias("m")).where(F.col("m").isNotNull())
            .groupBy("drug_class", "m").agg(F.count(F.lit(1)).alias("y")))
     last = per.select(F.max("m")).scalar()
-    start = F.add_months(last, -(history_months - 1))
+    start = per.select(F.min("m")).scalar()
     classes = per.select("drug_class").distinct()
     grid = classes.select("drug_class", F.explode(F.sequence(start, last, F.expr("INTERVAL 1 MONTH"))).alias("m"))
-    hist = (grid.join(per, ["drug_class", "m"], "left").fillna(0, ["y"])
+    counts = per.select(F.col("drug_class").alias("of_class"), F.col("m").alias("of_month"), "y")
+    hist = (grid.join(counts, F.col("drug_class").eqNullSafe(F.col("of_class")) & (F.col("m") == F.col("of_month")), "left")
+            .fillna(0, ["y"])
             .withColumn("t", F.months_between(F.col("m"), start).cast("double")))
     fit = hist.groupBy("drug_class").agg(
         F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("y").alias("sy"),
@@ -140,7 +141,7 @@ def event_volume_forecast(silver: DataFrame, horizon: int = 6, history_months: i
     coef = coef.withColumn("sigma", F.sqrt(resid / F.greatest(F.col("n") - 2, F.lit(1))))
     future = coef.select("drug_class", "a", "b", "sigma",
                          F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
-    t_future = F.lit(history_months - 1).cast("double") + F.col("h")
+    t_future = F.months_between(last, start) + F.col("h")
     yhat = F.col("a") + F.col("b") * t_future
     return future.select(
         "drug_class", month_of(F.add_months(last, F.col("h"))).alias("year_month"),

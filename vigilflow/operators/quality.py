@@ -66,10 +66,10 @@ def _real(text: Column, pattern: str) -> Column:
 def _written_category(s: Column) -> Column | None:
     """Category of an already trimmed or raw date string among the well-formed kinds."""
     head = F.substring(s, 1, 10)
-    return (F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & _real(s, "yyyy-MM-dd"), "iso_date")
+    return (F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & _real(s, "yyyy-MM-dd"), "iso_date")
             .when(s.rlike(r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}T.+$") & _real(head, "yyyy-MM-dd"), "timestamp")
-            .when(s.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$") & _real(s, "yyyy-M-d"), "unpadded")
-            .when(s.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])$"), "month_only"))
+            .when(s.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z") & _real(s, "yyyy-M-d"), "unpadded")
+            .when(s.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])\z"), "month_only"))
 
 
 def date_category(event_date: Column) -> Column:
@@ -79,7 +79,7 @@ def date_category(event_date: Column) -> Column:
             .when(trimmed == "", "blank")
             .when(_written_category(event_date).isNotNull(), _written_category(event_date))
             .when(_written_category(trimmed).isNotNull(), "padded")
-            .when(event_date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), "impossible_date")
+            .when(event_date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), "impossible_date")
             .otherwise("other"))
 
 

@@ -28,18 +28,16 @@ from vigilflow.sources.jsonl import stream_json_folder
 
 
 def dimension_fingerprint(dims: list[DataFrame]) -> str:
-    files = sorted(f for df in dims for f in df.inputFiles())
-    return hashlib.sha256("\n".join(files).encode()).hexdigest()
+    """Changes when a file is added, removed or replaced under its old name."""
+    facts = [F.col(f"_metadata.{name}").cast("string") for name in ("file_path", "file_size", "file_modification_time")]
+    files = sorted(tuple(row) for df in dims for row in df.select(*facts).distinct().collect())
+    return hashlib.sha256(repr(files).encode()).hexdigest()
 
 
 def append_new_reports(spark: SparkSession, events_path: str, patients: DataFrame, drugs: DataFrame,
                        silver_path: str, checkpoint: str, rules: Rules = DEFAULT_RULES,
-                       source: str = "json", max_files_per_trigger: int | None = None) -> int:
-    """Enrich report files not yet seen under ``events_path`` and append them to ``silver_path``.
-
-    Returns the number of raw report rows read in this run, from the stream's
-    progress reports.
-    """
+                       source: str = "json", max_files_per_trigger: int | None = None) -> None:
+    """Enrich report files not yet seen under ``events_path`` and append them to ``silver_path``."""
     if source == "json":
         stream = stream_json_folder(spark, events_path, "adverse_events", max_files_per_trigger)
     else:
@@ -48,16 +46,10 @@ def append_new_reports(spark: SparkSession, events_path: str, patients: DataFram
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         stream = reader.parquet(events_path)
-    observed = stream.observe("new_reports", F.count(F.lit(1)).alias("rows"))
-    query = (enrich_events(observed, patients, drugs, rules).writeStream
+    query = (enrich_events(stream, patients, drugs, rules).writeStream
              .format("parquet").option("path", silver_path).option("checkpointLocation", checkpoint)
              .outputMode("append").trigger(availableNow=True).start())
     query.awaitTermination()
-    total = 0
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics.get("new_reports")
-        total += int(metrics["rows"]) if metrics is not None else 0
-    return total
 
 
 def refresh(spark: SparkSession, raw_root: str, target_root: str, as_of: dt.date | str,
@@ -76,14 +68,11 @@ def refresh(spark: SparkSession, raw_root: str, target_root: str, as_of: dt.date
         generation += 1
     base = f"{target_root.rstrip('/')}/incremental/gen={generation}"
     silver_path, checkpoint = f"{base}/silver", f"{base}/checkpoint"
-    new_rows = append_new_reports(spark, f"{raw_root.rstrip('/')}/adverse_events", raw["patients"],
+    append_new_reports(spark, f"{raw_root.rstrip('/')}/adverse_events", raw["patients"],
                                   raw["drugs"], silver_path, checkpoint, rules)
-    # Reports read so far in this generation: earlier runs' total plus this run's new rows,
-    # so the raw folder is never scanned in full just to count it.
-    earlier = int(info.get("counts", {}).get("adverse_events", 0)) if info.get("generation") == generation else 0
     run_id = new_run_id()
     silver = spark.read.parquet(silver_path)
-    counts = {"adverse_events": earlier + new_rows, "patients": raw["patients"].count(),
+    counts = {"adverse_events": raw["adverse_events"].count(), "patients": raw["patients"].count(),
               "drugs": raw["drugs"].count(), "enriched_events": silver.count()}
     counts.update(write_gold(store, run_id, silver, as_of, rules))
     store.commit(run_id, {"as_of": str(as_of), "counts": counts, "kind": "incremental",

@@ -123,6 +123,7 @@ _DAY_MICROS = 86_400_000_000
 DEDUP_STATE = T.StructType([
     T.StructField("keys", T.ArrayType(T.StringType())),
     T.StructField("last_kept_us", T.ArrayType(T.LongType())),
+    T.StructField("newest_us", T.LongType()),
 ])
 
 
@@ -130,32 +131,29 @@ def _dedup_bucket(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     """Keep or drop the reports of one hash bucket; state maps each report key to its last kept arrival."""
     window = DEDUP_WINDOW_DAYS * _DAY_MICROS
     last: dict[str, int] = {}
+    newest = 0
     if state.exists:
-        keys, times = state.get
+        keys, times, newest = state.get
         last = dict(zip(keys, times))
     frames = [f for f in batches if not f.empty]
     if frames:
         pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        micros = pdf["received_at"].to_numpy(dtype="datetime64[us]").astype("int64")
+        micros = pdf["received_us"].to_numpy()  # an instant: local clock times repeat when clocks change
+        newest = max(newest, int(micros.max()))
         order = np.lexsort((pdf["source_file"].astype(str).to_numpy(), micros))
         report_keys = pdf["report_key"].to_numpy()
         keep = []
         for i in order:
             k, t = report_keys[i], int(micros[i])
             prev = last.get(k)
-            if prev is None or t - prev > window:
+            if prev is None or abs(t - prev) > window:
                 keep.append(i)
-                last[k] = t
+                last[k] = t if prev is None else max(prev, t)
         if keep:
             yield pdf.iloc[keep][EVENT_COLUMNS]
-    # A key whose window closed before the watermark can no longer drop anything.
-    horizon = state.getCurrentWatermarkMs() * 1000 - window
-    live = {k: t for k, t in last.items() if t >= horizon}
-    if live:
-        state.update((list(live.keys()), list(live.values())))
-        state.setTimeoutTimestamp(min(live.values()) // 1000 + 2 * DEDUP_WINDOW_DAYS * 86_400_000)
-    elif state.exists:
-        state.remove()
+    # Arrivals may come out of order by a window's length, so a key is kept for two of them.
+    live = {k: t for k, t in last.items() if t >= newest - 2 * window}
+    state.update((list(live.keys()), list(live.values()), newest))
 
 
 def start_dedup(reports: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True,
@@ -166,19 +164,20 @@ def start_dedup(reports: DataFrame, sink_path: str, checkpoint: str, available_n
     text of the seven fields, exact). Keys are spread over a fixed number of
     hash buckets; each bucket's state maps its live keys to the arrival of their
     last kept copy, so one state call handles many reports. Entries are dropped
-    once the arrival-time watermark is past their 30-day window. ``buckets``
+    two windows behind the newest arrival of their bucket; reports are never
+    dropped for being late. ``buckets``
     defaults to a few per shuffle partition; it must stay fixed for the life of
     the checkpoint.
     """
     if buckets is None:
         partitions = int(reports.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         buckets = DEDUP_BUCKETS_PER_PARTITION * partitions
-    keyed = (reports.withWatermark("received_at", f"{DEDUP_WINDOW_DAYS} days")
+    keyed = (reports.withColumn("received_us", F.unix_micros("received_at"))
              .withColumn("report_key", F.to_json(F.struct(*REPORT_FIELDS)))
              .withColumn("bucket", F.pmod(F.xxhash64("report_key"), F.lit(buckets))))
     deduped = (keyed.groupBy("bucket")
                .applyInPandasWithState(_dedup_bucket, ADVERSE_EVENTS, DEDUP_STATE, "append",
-                                       GroupStateTimeout.EventTimeTimeout))
+                                       GroupStateTimeout.NoTimeout))
     writer = (deduped.writeStream.format("parquet").option("path", sink_path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _trigger(writer, available_now).start()
