@@ -105,7 +105,3 @@ class Rules:
 
 
 DEFAULT_RULES = Rules()
-
-# Dimension tables at or below this many rows are broadcast to the report scan;
-# larger ones are joined with a shuffle.
-BROADCAST_ROW_LIMIT = 2_000_000

@@ -5,29 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilflow.config import BROADCAST_ROW_LIMIT
-
 # Null keys never match; they are spread over this many shuffle buckets instead
 # of landing in one partition.
 NULL_KEY_SPREAD = 1024
 
 
-def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
-                   broadcast_row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def join_dimension(fact: DataFrame, dim: DataFrame, key: str, spread_by: tuple[str, ...],
+                   how: str = "left") -> DataFrame:
     """Equi-join ``fact`` to ``dim`` on ``key`` with the key column first.
 
-    The dimension is counted first: at or below ``broadcast_row_limit`` rows it
-    is broadcast, so the fact table is never shuffled (a hot key costs nothing).
-    Above the limit both sides are shuffled on the key; fact rows with a null key
-    get a deterministic salt so they spread over many partitions, and adaptive
-    execution splits partitions of hot keys.
+    Spark picks the join by the dimension's size in bytes. If it shuffles, fact
+    rows with a null key spread over many partitions by a hash of ``spread_by``
+    (varied columns that are read anyway, so that pruning keeps working),
+    and adaptive execution splits partitions of hot keys.
     """
-    if dim.count() <= broadcast_row_limit:
-        return fact.join(F.broadcast(dim), key, how)
     fact_cols = [c for c in fact.columns if c != key]
     dim_cols = [c for c in dim.columns if c != key]
     salt = F.when(F.col(key).isNull(),
-                  F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(NULL_KEY_SPREAD))
+                  F.pmod(F.xxhash64(*spread_by), F.lit(NULL_KEY_SPREAD))
                   ).otherwise(F.lit(0))
     f = fact.withColumn("__salt", salt).alias("f")
     d = dim.withColumn("__salt", F.lit(0).cast("bigint")).alias("d")
