@@ -30,8 +30,15 @@ def free_name(df: DataFrame, wanted: str) -> str:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors share, as ``spark.checkpoint.dir`` names it."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    """The folder that all executors share, as ``spark.checkpoint.dir`` names it.
+
+    A session on one machine may leave it unset and gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="checkpoints-")
+        context.setCheckpointDir(folder)
     return folder.rstrip("/")

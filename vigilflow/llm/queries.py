@@ -34,6 +34,7 @@ SHARDS = 16
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     send_package(spark)
+    shared_folder(spark)  # operators checkpoint there
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
