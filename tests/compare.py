@@ -8,7 +8,8 @@ import os
 
 import duckdb
 
-RAW_TABLES = ["adverse_events", "patients", "drugs", "patient_updates", "drug_updates", "report_lines"]
+RAW_TABLES = ["adverse_events", "patients", "drugs", "patient_updates", "drug_updates", "report_lines",
+              "regulator_submissions"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

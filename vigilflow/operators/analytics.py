@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vigilflow.config import TIER_ORDER
 from vigilflow.functions.scoring import is_high_risk, report_measures, strength_rank
@@ -47,27 +46,19 @@ def _danger_order() -> list[Column]:
 def ordered_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Number rows 1, 2, ... in a total ``order`` without gathering them in one task.
 
-    The rows are range-partitioned and sorted, then ``zipWithIndex`` counts the
-    rows of each sorted partition and offsets the partitions, so every task
-    numbers only its own slice. The sorted rows are persisted while numbered and
-    the numbered rows are checkpointed to the session's checkpoint folder, so a
-    lost executor cannot renumber them. The order must be total (ties broken)
-    for the numbering to be unique.
+    The rows are range-partitioned and sorted. ``monotonically_increasing_id``
+    numbers them within their partition, and the sizes of the partitions before
+    it, one row each, shift these numbers. The sorted rows are checkpointed, so a
+    lost executor cannot renumber them. The order must be total (ties broken).
     """
-    spark = df.sparkSession
-    ordered = df.orderBy(*order)
-    schema = T.StructType([*ordered.schema.fields, T.StructField(name, T.IntegerType(), False)])
-    rows = ordered.rdd.persist()
-    try:
-        numbered = spark.createDataFrame(rows.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1)), schema)
-        if spark.sparkContext.getCheckpointDir():
-            out = numbered.checkpoint(eager=True)
-        else:
-            out = numbered.persist()
-            out.count()
-    finally:
-        rows.unpersist()
-    return out.orderBy(name)
+    ordered = df.orderBy(*order).withColumn("__at", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("__at", 33)
+    sizes = ordered.groupBy(part.alias("__part")).agg(F.count("*").alias("__rows"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = sizes.select("__part", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__shift"))
+    place = F.col("__at") - F.shiftleft("__part", 33) + F.col("__shift") + 1
+    return (ordered.join(F.broadcast(shifts), part == F.col("__part"))  # one row per partition
+            .select(*df.columns, place.cast("int").alias(name)).orderBy(name))
 
 
 def _rank_rows(df: DataFrame, order: list[Column], k: int | None, name: str = "rank") -> DataFrame:

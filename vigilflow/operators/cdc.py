@@ -101,6 +101,54 @@ def history_versions(snapshot: DataFrame, changes: DataFrame, key: str, columns:
     return out.withColumn("is_current", F.col("valid_to").isNull())
 
 
+def states_over_time(snapshot: DataFrame, changes: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The records that ``apply_change_feed`` leaves at every moment, with ``valid_from`` and ``valid_to``.
+
+    At a moment the change with the highest change_seq among those committed by
+    then counts. A change committed later but with a lower change_seq than one
+    before it therefore never shows.
+    """
+    by_time = Window.partitionBy(key).orderBy("changed_at", F.desc("change_seq"))
+    ahead = F.max("change_seq").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    shown = (distinct_changes(changes).withColumn("__ahead", ahead)
+             .where(F.col("__ahead").isNull() | (F.col("change_seq") > F.col("__ahead")))
+             .withColumn("valid_to", F.lead("changed_at").over(by_time)))
+    changed = shown.where("op != 'D'").select(*columns, F.col("changed_at").alias("valid_from"), "valid_to")
+    first = changes.groupBy(key).agg(F.min("changed_at").alias("valid_to"))
+    before = (snapshot.select(*columns).distinct().join(first, key, "left")
+              .select(*columns, F.lit(None).cast("timestamp").alias("valid_from"), "valid_to"))
+    return before.unionByName(changed)
+
+
+def boxed_warning_effect(events: DataFrame, drugs: DataFrame, changes: DataFrame, days: int = 365) -> DataFrame:
+    """Per drug that gained a boxed warning: reports, deaths and hospitalisations before and after.
+
+    A drug gained one if a later version has it, but neither its first version
+    nor any record of the ``drugs`` snapshot has. Days have 24 hours.
+    """
+    warned = F.coalesce("black_box_warning", F.lit(False))
+    versions = (drugs.select("drug_id", warned.alias("warned"), F.lit(None).cast("bigint").alias("change_seq"),
+                             F.lit(None).cast("timestamp").alias("changed_at"))
+                .unionByName(changes.where("op != 'D'").select("drug_id", warned.alias("warned"), "change_seq", "changed_at")))
+    order = F.coalesce("change_seq", F.lit(-2**63))  # snapshot records come first
+    gained = (versions.groupBy("drug_id")
+              .agg(F.min(order).alias("first"), F.min(F.when(F.col("warned"), order)).alias("gain"),
+                   F.min_by("changed_at", F.when(F.col("warned"), order)).alias("gained_at"))
+              .where("gain > first").select("drug_id", "gained_at"))
+    span = days * 86_400_000_000
+    since = F.unix_micros("received_at") - F.unix_micros("gained_at")
+    outcomes = {"reports": F.lit(True), "deaths": F.col("outcome") == "death", "hospitalized": F.col("outcome") == "hospitalized"}
+    sides = {"before": (since >= -span) & (since < 0), "after": (since >= 0) & (since < span)}
+    names = [f"{what}_{side}" for what in outcomes for side in sides]
+    counted = (events.select("drug_id", "received_at", "outcome").join(gained, "drug_id").groupBy("drug_id")
+               .agg(*[F.count_if(is_so & there).alias(f"{what}_{side}")
+                      for what, is_so in outcomes.items() for side, there in sides.items()]))
+    latest = events.select(F.unix_micros(F.max("received_at"))).scalar()
+    full = F.coalesce(latest >= F.unix_micros("gained_at") + span, F.lit(False))
+    return (gained.join(counted, "drug_id", "left").fillna(0, names)
+            .select("drug_id", "gained_at", *names, full.alias("full_year_after")))
+
+
 def change_anomalies(snapshot: DataFrame, changes: DataFrame, key: str, source: str) -> DataFrame:
     """Changes that do not fit the state they meet, and change_seqs delivered more than once.
 

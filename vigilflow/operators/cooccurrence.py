@@ -3,17 +3,13 @@
 Symptom pairs come from each report's own (small) symptom set; reports are
 first grouped by identical symptom sets so every distinct set is expanded once.
 
-Drug pairs across a patient's reports are counted as a sparse matrix product
-instead of a self-join: with P the patient-by-drug incidence matrix and D the
-same for fatal reports, the pair counts are P'P and the fatal counts follow
-from D'P and D'D. The products run blockwise (``BlockMatrix``), so a patient
-with very many drugs fills one row of a block and is never expanded into all
-of its drug pairs.
+Drug pairs come from a join of each patient's distinct drugs with themselves,
+counted before the shuffle; patients with very many drugs are spread over tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilflow.functions.text import symptom_set
@@ -41,74 +37,28 @@ def symptom_cooccurrence(events: DataFrame) -> DataFrame:
         "term_a", "term_b", "events", "term_a_events", "term_b_events")
 
 
-def _compact_index(keys: DataFrame, key: str, name: str, buckets: int = 1024) -> DataFrame:
-    """Number distinct ``key`` values 0..n-1 without a single-partition window.
-
-    Keys are hashed into buckets, numbered within their bucket, and shifted by
-    the sizes of the buckets before them (one small window over bucket counts).
-    """
-    b = keys.select(key).distinct().withColumn("_b", F.pmod(F.xxhash64(key), F.lit(buckets)))
-    within = b.withColumn("_r", F.row_number().over(Window.partitionBy("_b").orderBy(key)) - 1)
-    sizes = b.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_b", (F.sum("_n").over(Window.orderBy("_b")) - F.col("_n")).alias("_o"))
-    return within.join(F.broadcast(offsets), "_b").select(key, (F.col("_o") + F.col("_r")).alias(name))
-
-
-def _block_product(spark: SparkSession, left: DataFrame, right: DataFrame, shape: tuple[int, int],
-                   block: int) -> DataFrame:
-    """Non-zero entries (i, j, v) of L'R for sparse 0/1 matrices of one ``shape`` given as (row, col) entries."""
-    from pyspark.mllib.linalg.distributed import CoordinateMatrix, MatrixEntry
-
-    def matrix(df: DataFrame):
-        entries = df.rdd.map(lambda r: MatrixEntry(int(r[0]), int(r[1]), 1.0))
-        return CoordinateMatrix(entries, shape[0], shape[1]).toBlockMatrix(block, block)
-
-    def nonzero(item):
-        import numpy as np
-
-        (bi, bj), mat = item
-        values = mat.toArray()
-        ii, jj = np.nonzero(values)
-        return [(int(bi * block + i), int(bj * block + j), float(values[i, j])) for i, j in zip(ii, jj)]
-
-    product = matrix(left).transpose().multiply(matrix(right))
-    return spark.createDataFrame(product.blocks.flatMap(nonzero), "i long, j long, v double")
-
-
-def polypharmacy_pairs(events: DataFrame, min_patients: int = 3, block: int = 1024) -> DataFrame:
+def polypharmacy_pairs(events: DataFrame, min_patients: int = 3, drugs_at_once: int = 256) -> DataFrame:
     """Drug pairs reported for at least ``min_patients`` common patients, with those of them that had
     a fatal report for either drug.
 
-    fatal(a, b) = |D(a) n P(b)| + |P(a) n D(b)| - |D(a) n D(b)|, where P(x) is the
-    patients of drug x and D(x) those with an exact 'death' outcome on it.
+    Drugs with fewer patients cannot be in such a pair and go first. A patient
+    with more than about ``drugs_at_once`` drugs is cut into chunks of them, and
+    chunks are paired with chunks, each two under a join key of their own.
     """
-    spark = events.sparkSession
     rows = events.where(F.col("patient_id").isNotNull() & F.col("drug_id").isNotNull())
-    incidence = rows.groupBy("patient_id", "drug_id").agg(
+    taken = rows.groupBy("patient_id", "drug_id").agg(
         F.max(F.coalesce(F.col("outcome") == "death", F.lit(False))).alias("fatal"))
-    # Compact matrix coordinates: patients as rows, drugs (one row per drug) as columns.
-    patients = _compact_index(incidence, "patient_id", "r")
-    index = _compact_index(incidence, "drug_id", "j")
-    p = (incidence.join(patients, "patient_id").join(index, "drug_id")
-         .select("r", "j", "fatal").cache())
-    n_rows, n_cols = p.agg(F.max("r"), F.max("j")).first()
-    if n_rows is None:
-        return spark.createDataFrame([], "drug_a bigint, drug_b bigint, patients bigint, death_patients bigint")
-    shape = (int(n_rows) + 1, int(n_cols) + 1)
-    pp = _block_product(spark, p.select("r", "j"), p.select("r", "j"), shape, block)
-    d = p.where("fatal").select("r", "j")
-    dp = _block_product(spark, d, p.select("r", "j"), shape, block)
-    dd = _block_product(spark, d, d, shape, block)
-    pairs = pp.where((F.col("i") < F.col("j")) & (F.col("v") >= min_patients))
-    dp_ab = dp.select("i", "j", F.col("v").alias("dp_ab"))
-    dp_ba = dp.select(F.col("j").alias("i"), F.col("i").alias("j"), F.col("v").alias("dp_ba"))
-    dd_ab = dd.select("i", "j", F.col("v").alias("dd"))
-    joined = (pairs.join(dp_ab, ["i", "j"], "left").join(dp_ba, ["i", "j"], "left").join(dd_ab, ["i", "j"], "left")
-              .fillna(0.0, ["dp_ab", "dp_ba", "dd"]))
-    ia = index.select(F.col("j").alias("i"), F.col("drug_id").alias("drug_i"))
-    ib = index.select("j", F.col("drug_id").alias("drug_j"))
-    # Counts are symmetric; each unordered pair appears once (i < j) and is named with drug_a < drug_b.
-    return joined.join(ia, "i").join(ib, "j").select(
-        F.least("drug_i", "drug_j").alias("drug_a"), F.greatest("drug_i", "drug_j").alias("drug_b"),
-        F.col("v").cast("bigint").alias("patients"),
-        (F.col("dp_ab") + F.col("dp_ba") - F.col("dd")).cast("bigint").alias("death_patients"))
+    common = taken.groupBy("drug_id").agg(F.count("*").alias("n")).where(F.col("n") >= min_patients).select("drug_id")
+    taken = taken.join(common, "drug_id")
+    chunks = taken.groupBy("patient_id").agg(F.count("*").alias("n")).where("n > 1").select(
+        "patient_id", F.ceil(F.col("n") / drugs_at_once).cast("int").alias("chunks"))
+    chunked = (taken.join(chunks, "patient_id")
+               .withColumn("chunk", F.pmod(F.xxhash64("drug_id"), F.col("chunks")).cast("int"))
+               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))))
+    one = chunked.select("patient_id", F.col("chunk").alias("x"), F.col("other").alias("y"),
+                         F.col("drug_id").alias("drug_a"), F.col("fatal").alias("fatal_a"))
+    two = chunked.select("patient_id", F.col("other").alias("x"), F.col("chunk").alias("y"),
+                         F.col("drug_id").alias("drug_b"), F.col("fatal").alias("fatal_b"))
+    return (one.join(two, ["patient_id", "x", "y"]).where("drug_a < drug_b").groupBy("drug_a", "drug_b")
+            .agg(F.count("*").alias("patients"), F.count_if(F.col("fatal_a") | F.col("fatal_b")).alias("death_patients"))
+            .where(F.col("patients") >= min_patients))

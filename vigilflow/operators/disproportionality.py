@@ -9,9 +9,10 @@ follow by subtraction from the table total N, read as a scalar subquery.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigilflow.functions.dates import utc_date
 from vigilflow.functions.text import symptom_set
 
 
@@ -35,18 +36,61 @@ def drug_symptom_table(events: DataFrame, min_a: int = 1) -> DataFrame:
                     n_total.alias("n"))
 
 
+def _prr_and_chi_square() -> tuple[Column, Column]:
+    """Proportional reporting ratio and chi-square (no continuity correction) of columns a, b, c, d and n."""
+    a, b, c, d, n = (F.col(x).cast("double") for x in "abcdn")
+    return (_ratio(a / (a + b), _ratio(c, c + d)),
+            _ratio(n * (a * d - b * c) * (a * d - b * c), (a + b) * (c + d) * (a + c) * (b + d)))
+
+
 def drug_symptom_prr(events: DataFrame, min_a: int = 3) -> DataFrame:
     """Proportional reporting ratio, reporting odds ratio and chi-square (no continuity correction)."""
     t = drug_symptom_table(events, min_a)
-    a, b, c, d, n = (F.col(x).cast("double") for x in "abcdn")
-    prr = _ratio(a / (a + b), _ratio(c, c + d))
+    prr, chi = _prr_and_chi_square()
+    a, b, c, d = (F.col(x).cast("double") for x in "abcd")
     ror = _ratio(a * d, b * c)
-    chi = _ratio(n * (a * d - b * c) * (a * d - b * c), (a + b) * (c + d) * (a + c) * (b + d))
     out = t.select("drug_id", "term", "a", "b", "c", "d", prr.alias("prr"), ror.alias("ror"),
                    chi.alias("chi_square"))
     return out.withColumn("signal", F.coalesce((F.col("prr") >= 2) & (F.col("chi_square") >= 4), F.lit(False)))
 
 
+def _so_far(rows: DataFrame, keys: list[str], name: str, last: Column) -> DataFrame:
+    """Rows per key received by the end of each quarter, from the key's first quarter to ``last``."""
+    by_quarter = Window.partitionBy(*keys).orderBy("quarter")
+    return (rows.groupBy(*keys, "quarter").agg(F.count("*").alias("rows"))
+            .select(*keys, F.sum("rows").over(by_quarter).alias(name),
+                    F.sequence("quarter", F.coalesce(F.lead("quarter").over(by_quarter) - 1, last)).alias("quarters"))
+            .select(*keys, name, F.explode("quarters").alias("quarter")))
+
+
+def disproportionality_onset(events: DataFrame, min_a: int = 3) -> DataFrame:
+    """The quarter in which each drug and symptom first signalled as reports came in, and whether they still do.
+
+    Reports are counted per quarter of arrival; running sums of these few counts
+    give each quarter's table, in which other drugs and symptoms have grown too.
+    """
+    day = utc_date(F.col("received_at"))
+    rows = events.where("drug_id IS NOT NULL").select(
+        "drug_id", (F.year(day) * 4 + F.quarter(day) - 1).alias("quarter"), symptom_set(F.col("symptoms")).alias("s"))
+    last = rows.select(F.max("quarter")).scalar()
+    mentions = rows.select("drug_id", "quarter", F.explode("s").alias("term"))
+    table = (_so_far(mentions, ["drug_id", "term"], "a", last).where(F.col("a") >= min_a)
+             .join(_so_far(rows, ["drug_id"], "n_drug", last), ["drug_id", "quarter"])
+             .join(_so_far(mentions, ["term"], "n_term", last), ["term", "quarter"])
+             .join(_so_far(rows.withColumn("all", F.lit(0)), ["all"], "n", last), "quarter"))
+    prr, chi = _prr_and_chi_square()
+    signals = (table.select("drug_id", "term", "quarter", "a", (F.col("n_drug") - F.col("a")).alias("b"),
+                            (F.col("n_term") - F.col("a")).alias("c"),
+                            (F.col("n") - F.col("n_drug") - F.col("n_term") + F.col("a")).alias("d"), "n")
+               .withColumn("prr", prr).withColumn("chi_square", chi).where("prr >= 2 AND chi_square >= 4"))
+    onset = signals.groupBy("drug_id", "term").agg(
+        F.min_by(F.struct("quarter", "a", "prr", "chi_square"), "quarter").alias("first"), F.max("quarter").alias("latest"))
+    quarter = F.col("first.quarter")
+    return onset.select("drug_id", "term",
+                        F.format_string("%d-Q%d", F.floor(quarter / 4), quarter % 4 + 1).alias("first_quarter"),
+                        "first.a", "first.prr", "first.chi_square", (F.col("latest") == last).alias("still_signal"))
+
+
 def drug_death_ror(events: DataFrame) -> DataFrame:
     """Per drug, the reporting odds ratio of an exact 'death' outcome with its 95% interval."""
     rows = events.where(F.col("drug_id").isNotNull()).select(

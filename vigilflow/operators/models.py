@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
@@ -148,3 +149,50 @@ def event_volume_forecast(silver: DataFrame, horizon: int = 6) -> DataFrame:
         F.greatest(yhat, F.lit(0.0)).alias("forecast_events"),
         F.greatest(yhat - 1.96 * F.col("sigma"), F.lit(0.0)).alias("lower_95"),
         (yhat + 1.96 * F.col("sigma")).alias("upper_95"))
+
+
+def _penalised_odds(factors: np.ndarray, deaths: np.ndarray, reports: np.ndarray) -> np.ndarray:
+    """Log-odds coefficients of 0/1 factors, with half their squared sum as penalty and a free intercept.
+
+    Newton's method over grouped rows, halving a step for as long as it overshoots.
+    """
+    x = np.column_stack([np.ones(len(factors)), factors])
+    penalty = np.r_[0.0, np.ones(factors.shape[1])]
+
+    def loss(beta: np.ndarray) -> float:
+        z = x @ beta
+        return float(reports @ np.logaddexp(0, z) - deaths @ z + penalty @ beta**2 / 2)
+
+    beta = np.zeros(x.shape[1])
+    beta[0] = np.log(deaths.sum() / (reports.sum() - deaths.sum()))
+    for _ in range(100):
+        chance = 1 / (1 + np.exp(-(x @ beta)))
+        slope = x.T @ (reports * chance - deaths) + penalty * beta
+        curve = (x.T * (reports * chance * (1 - chance))) @ x + np.diag(penalty)
+        step = np.linalg.solve(curve, slope)
+        while loss(beta - step) > loss(beta) and np.abs(step).max() > 1e-12:
+            step = step / 2
+        beta = beta - step
+        if np.abs(step).max() < 1e-12:
+            break
+    return beta[1:]
+
+
+def adjusted_death_odds(silver: DataFrame) -> DataFrame:
+    """Odds ratio of a fatal report for each patient and drug factor, the others held equal.
+
+    Reports are counted per combination of the six factors, so at most 64 rows
+    reach the driver for the fit, however many reports there are.
+    """
+    factors = {"age_50_64": F.col("age").between(50, 64), "age_65_plus": F.col("age") >= 65,
+               **{c: F.col(c) for c in ("has_diabetes", "has_hypertension", "has_kidney_disease", "black_box_warning")}}
+    counted = (silver.select(*[F.coalesce(on.cast("int"), F.lit(0)).alias(name) for name, on in factors.items()],
+                             (F.col("outcome") == "death").alias("fatal"))
+               .groupBy(*factors).agg(F.count_if("fatal").alias("deaths"), F.count("*").alias("reports")).collect())
+    table = np.array(counted, float).reshape(-1, len(factors) + 2)
+    on, deaths, reports = table[:, :-2], table[:, -2], table[:, -1]
+    odds: list[float | None] = [None] * len(factors)
+    if 0 < deaths.sum() < reports.sum():
+        odds = np.exp(_penalised_odds(on, deaths, reports)).tolist()
+    rows = [(name, int(on[:, i] @ reports), int(on[:, i] @ deaths), odds[i]) for i, name in enumerate(factors)]
+    return silver.sparkSession.createDataFrame(rows, "factor string, reports bigint, deaths bigint, odds_ratio double")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vigilflow.config import DEFAULT_RULES, Rules
 from vigilflow.functions.dates import deadline_base_date, utc_date, utc_month, year_month
-from vigilflow.functions.scoring import is_high_risk
+from vigilflow.functions.scoring import is_high_risk, report_measures, signal_strength
 from vigilflow.functions.text import normalise_term, strip_ws
 from vigilflow.operators.gold import safety_signals
 
@@ -185,3 +185,39 @@ def signal_strength_by_class(signals: DataFrame) -> DataFrame:
         *[F.count_if(F.col("signal_strength") == s).alias(f"{s.lower()}_signals")
           for s in ("STRONG", "MODERATE", "WEAK", "MINIMAL")],
         F.count_if(F.col("requires_investigation")).alias("requiring_investigation"))
+
+
+def signal_by_manufacturer_class(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per manufacturer and drug class: its signal strength, and the share of its drugs at each strength.
+
+    Reports without a drug id count for the group but are no drug of it.
+    """
+    keys, counts = ["manufacturer", "drug_class"], ["deaths", "high_risk_events", "total_events"]
+    strength = signal_strength(*map(F.col, counts), rules)
+    per_drug = silver.groupBy(*keys, "drug_id").agg(*report_measures()).withColumn("strength", strength)
+    levels = ["STRONG", "MODERATE", "WEAK", "MINIMAL"]
+    groups = per_drug.groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in counts], F.count("drug_id").alias("drugs"),
+        *[F.count_if(F.col("drug_id").isNotNull() & (F.col("strength") == level)).alias(level) for level in levels])
+    return groups.select(*keys, strength.alias("signal_strength"), "drugs",
+                         *[F.try_divide(level, "drugs").alias(f"{level.lower()}_share") for level in levels])
+
+
+def patient_polypharmacy_risk(events: DataFrame, silver: DataFrame, days: int = 30) -> DataFrame:
+    """Per patient: distinct drugs, and the highest score among reports within ``days`` of one on another drug.
+
+    Reports are first reduced to the lowest and highest drug id per patient and
+    day. All reports of a day are concurrent if these differ over the days
+    around it, and none is if they don't, so no two reports are ever paired.
+    """
+    drugs = (events.where("patient_id IS NOT NULL").groupBy("patient_id")
+             .agg(F.count_distinct("drug_id").alias("drugs")))
+    day = F.unix_date(deadline_base_date(F.col("event_date")))
+    daily = (silver.where("patient_id IS NOT NULL AND drug_id IS NOT NULL")
+             .select("patient_id", day.alias("day"), "drug_id", "total_score").where("day IS NOT NULL")
+             .groupBy("patient_id", "day")
+             .agg(F.min("drug_id").alias("low"), F.max("drug_id").alias("high"), F.max("total_score").alias("score")))
+    around = Window.partitionBy("patient_id").orderBy("day").rangeBetween(-days, days)
+    concurrent = (daily.select("patient_id", "score", (F.min("low").over(around) != F.max("high").over(around)).alias("mixed"))
+                  .where("mixed").groupBy("patient_id").agg(F.max("score").alias("max_concurrent_score")))
+    return drugs.join(concurrent, "patient_id", "left").select("patient_id", "drugs", "max_concurrent_score")

@@ -27,6 +27,7 @@ from vigilflow.operators import (
     profiles,
     quality,
     silver,
+    submissions,
     timeline,
 )
 from vigilflow.plans import checks, dimensions
@@ -394,3 +395,44 @@ def outcome_mix_by_drug_class(spark: SparkSession, root: str) -> DataFrame:
 
 def signal_strength_by_class(spark: SparkSession, root: str) -> DataFrame:
     return profiles.signal_strength_by_class(_signals(Inputs(spark, root)))
+
+
+# Follow-up of submissions and changed records -------------------------------------------
+
+def submission_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return submissions.submission_reconciliation(inp.adverse_events, _silver(inp), inp.regulator_submissions)
+
+
+def reportable_backlog_trend(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return submissions.reportable_backlog_trend(inp.adverse_events, _silver(inp), inp.regulator_submissions)
+
+
+def signal_by_manufacturer_class(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.signal_by_manufacturer_class(_silver(Inputs(spark, root)))
+
+
+def patient_polypharmacy_risk(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return profiles.patient_polypharmacy_risk(inp.adverse_events, _silver(inp))
+
+
+def point_in_time_scores(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return silver.point_in_time_scores(
+        inp.adverse_events, cdc.states_over_time(inp.patients, inp.patient_updates, "patient_id", PATIENT_COLUMNS),
+        cdc.states_over_time(inp.drugs, inp.drug_updates, "drug_id", DRUG_COLUMNS))
+
+
+def boxed_warning_effect(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return cdc.boxed_warning_effect(inp.adverse_events, inp.drugs, inp.drug_updates)
+
+
+def disproportionality_onset(spark: SparkSession, root: str) -> DataFrame:
+    return disproportionality.disproportionality_onset(Inputs(spark, root).adverse_events)
+
+
+def adjusted_death_odds(spark: SparkSession, root: str) -> DataFrame:
+    return models.adjusted_death_odds(_silver(Inputs(spark, root)))

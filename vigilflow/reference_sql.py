@@ -834,6 +834,154 @@ FROM signals GROUP BY drug_class
 _MORE["outcome_mix_by_drug_class"] = OUTCOME_MIX_BY_DRUG_CLASS_SQL
 _MORE["signal_strength_by_class"] = SIGNAL_STRENGTH_BY_CLASS_SQL
 
+# Follow-up of submissions and changed records -------------------------------------------
+
+SUBMISSION_RECONCILIATION_SQL = with_silver("""
+, ev AS (SELECT patient_id, drug_id, event_date, count(*) AS reports FROM adverse_events GROUP BY ALL),
+fl AS (SELECT patient_id, drug_id, event_date, max(reporting_deadline) AS reporting_deadline
+       FROM silver WHERE fda_reportable GROUP BY patient_id, drug_id, event_date),
+su AS (SELECT patient_id, drug_id, event_date, min(submitted_at) AS first_submitted
+       FROM regulator_submissions WHERE submitted_at IS NOT NULL GROUP BY patient_id, drug_id, event_date),
+cases AS (SELECT patient_id, drug_id, event_date FROM fl UNION SELECT patient_id, drug_id, event_date FROM su)
+SELECT c.patient_id, c.drug_id, c.event_date, coalesce(ev.reports, 0) AS reports, fl.reporting_deadline,
+       su.first_submitted,
+       CASE WHEN ev.reports IS NULL THEN 'NO_REPORT'
+            WHEN NOT EXISTS (SELECT 1 FROM fl f WHERE f.patient_id IS NOT DISTINCT FROM c.patient_id
+                             AND f.drug_id IS NOT DISTINCT FROM c.drug_id
+                             AND f.event_date IS NOT DISTINCT FROM c.event_date) THEN 'NOT_REQUIRED'
+            WHEN su.first_submitted IS NULL THEN 'MISSING'
+            WHEN fl.reporting_deadline IS NULL THEN 'NO_DEADLINE'
+            WHEN CAST(timezone('UTC', su.first_submitted) AS DATE) <= CAST(fl.reporting_deadline AS DATE) THEN 'ON_TIME'
+            ELSE 'LATE' END AS status
+FROM cases c
+LEFT JOIN ev ON c.patient_id IS NOT DISTINCT FROM ev.patient_id AND c.drug_id IS NOT DISTINCT FROM ev.drug_id
+            AND c.event_date IS NOT DISTINCT FROM ev.event_date
+LEFT JOIN fl ON c.patient_id IS NOT DISTINCT FROM fl.patient_id AND c.drug_id IS NOT DISTINCT FROM fl.drug_id
+            AND c.event_date IS NOT DISTINCT FROM fl.event_date
+LEFT JOIN su ON c.patient_id IS NOT DISTINCT FROM su.patient_id AND c.drug_id IS NOT DISTINCT FROM su.drug_id
+            AND c.event_date IS NOT DISTINCT FROM su.event_date
+""")
+
+REPORTABLE_BACKLOG_TREND_SQL = with_silver("""
+, su AS (SELECT patient_id, drug_id, event_date, min(submitted_at) AS sent
+         FROM regulator_submissions GROUP BY patient_id, drug_id, event_date),
+r AS (SELECT timezone('UTC', s.received_at) AS received, CAST(s.reporting_deadline AS DATE) AS deadline,
+             timezone('UTC', su.sent) AS sent
+      FROM silver s LEFT JOIN su ON s.patient_id IS NOT DISTINCT FROM su.patient_id
+        AND s.drug_id IS NOT DISTINCT FROM su.drug_id AND s.event_date IS NOT DISTINCT FROM su.event_date
+      WHERE s.fda_reportable),
+w AS (SELECT CAST(unnest(generate_series(date_trunc('week', min(timezone('UTC', received_at))),
+                                         date_trunc('week', max(timezone('UTC', received_at))), INTERVAL 7 DAY)) AS DATE) AS week_start
+      FROM adverse_events),
+t AS (SELECT week_start,
+        count(*) FILTER (WHERE received >= week_start) AS received,
+        count(*) FILTER (WHERE received >= week_start AND deadline IS NULL) AS received_without_deadline,
+        count(*) FILTER (WHERE (sent IS NULL OR sent >= week_start + 7) AND deadline IS NULL) AS open_without_deadline,
+        count(*) FILTER (WHERE (sent IS NULL OR sent >= week_start + 7) AND deadline < week_start + 7) AS overdue_backlog
+      FROM w LEFT JOIN r ON received < week_start + 7 GROUP BY week_start)
+SELECT *, overdue_backlog - coalesce(lag(overdue_backlog) OVER (ORDER BY week_start), 0) AS backlog_change FROM t
+""")
+
+_STRENGTH = """CASE WHEN count(*) FILTER (WHERE outcome = 'death') > 0 THEN 'STRONG'
+    WHEN count(*) FILTER (WHERE risk_tier IN ('HIGH', 'CRITICAL')) >= 2 THEN 'MODERATE'
+    WHEN count(*) >= 2 THEN 'WEAK' ELSE 'MINIMAL' END"""
+
+SIGNAL_BY_MANUFACTURER_CLASS_SQL = with_silver(f"""
+, g AS (SELECT manufacturer, drug_class, {_STRENGTH} AS signal_strength FROM silver GROUP BY manufacturer, drug_class),
+d AS (SELECT manufacturer, drug_class, drug_id, {_STRENGTH} AS s FROM silver WHERE drug_id IS NOT NULL
+      GROUP BY manufacturer, drug_class, drug_id)
+SELECT g.manufacturer, g.drug_class, g.signal_strength, count(d.drug_id) AS drugs,
+       count(*) FILTER (WHERE s = 'STRONG') / nullif(count(d.drug_id), 0) AS strong_share,
+       count(*) FILTER (WHERE s = 'MODERATE') / nullif(count(d.drug_id), 0) AS moderate_share,
+       count(*) FILTER (WHERE s = 'WEAK') / nullif(count(d.drug_id), 0) AS weak_share,
+       count(*) FILTER (WHERE s = 'MINIMAL') / nullif(count(d.drug_id), 0) AS minimal_share
+FROM g LEFT JOIN d ON g.manufacturer IS NOT DISTINCT FROM d.manufacturer AND g.drug_class IS NOT DISTINCT FROM d.drug_class
+GROUP BY g.manufacturer, g.drug_class, g.signal_strength
+""")
+
+PATIENT_POLYPHARMACY_RISK_SQL = with_silver(f"""
+, r AS (SELECT patient_id, drug_id, {strict_date('event_date')} AS day, max(total_score) AS score FROM silver
+        WHERE patient_id IS NOT NULL AND drug_id IS NOT NULL GROUP BY ALL),
+c AS (SELECT a.patient_id, max(a.score) AS score FROM r a JOIN r b
+      ON a.patient_id = b.patient_id AND a.drug_id <> b.drug_id AND abs(a.day - b.day) <= 30 GROUP BY a.patient_id)
+SELECT e.patient_id, count(DISTINCT e.drug_id) AS drugs, max(c.score) AS max_concurrent_score
+FROM adverse_events e LEFT JOIN c ON e.patient_id = c.patient_id WHERE e.patient_id IS NOT NULL GROUP BY e.patient_id
+""")
+
+BOXED_WARNING_EFFECT_SQL = f"""
+WITH v AS ({DRUG_HISTORY_VERSIONS_SQL}),
+o AS (SELECT drug_id, change_seq, valid_from, coalesce(black_box_warning, false) AS warned,
+             row_number() OVER (PARTITION BY drug_id ORDER BY change_seq NULLS FIRST) AS place FROM v),
+g AS (SELECT drug_id, arg_min(valid_from, change_seq) FILTER (WHERE warned) AS gained_at FROM o GROUP BY drug_id
+      HAVING bool_or(warned) AND NOT bool_or(warned AND (place = 1 OR change_seq IS NULL)))
+SELECT g.drug_id, g.gained_at,
+       count(*) FILTER (WHERE received_at < gained_at) AS reports_before,
+       count(*) FILTER (WHERE received_at >= gained_at) AS reports_after,
+       count(*) FILTER (WHERE received_at < gained_at AND outcome = 'death') AS deaths_before,
+       count(*) FILTER (WHERE received_at >= gained_at AND outcome = 'death') AS deaths_after,
+       count(*) FILTER (WHERE received_at < gained_at AND outcome = 'hospitalized') AS hospitalized_before,
+       count(*) FILTER (WHERE received_at >= gained_at AND outcome = 'hospitalized') AS hospitalized_after,
+       (SELECT max(received_at) FROM adverse_events) >= gained_at + INTERVAL 8760 HOUR AS full_year_after
+FROM g LEFT JOIN adverse_events e ON g.drug_id = e.drug_id AND received_at >= gained_at - INTERVAL 8760 HOUR
+  AND received_at < gained_at + INTERVAL 8760 HOUR
+GROUP BY g.drug_id, g.gained_at
+"""
+
+
+def _states(table: str, feed: str, key: str, columns: str) -> str:
+    """For each report and record key, the records left by the changes committed up to its arrival."""
+    return f"""
+SELECT m.{key}, m.received_at, {", ".join("c." + name for name in columns.split(", ") if name != key)}
+FROM (SELECT e.{key}, e.received_at, max(change_seq) AS change_seq
+      FROM (SELECT DISTINCT {key}, received_at FROM adverse_events) e
+      JOIN {feed} u ON e.{key} = u.{key} AND changed_at <= received_at GROUP BY ALL) m
+JOIN (SELECT DISTINCT ON (change_seq) * FROM {feed}) c ON c.change_seq = m.change_seq WHERE c.op <> 'D'
+UNION ALL
+SELECT s.{key}, e.received_at, {", ".join("s." + name for name in columns.split(", ") if name != key)}
+FROM (SELECT DISTINCT {columns} FROM {table}) s
+JOIN (SELECT DISTINCT {key}, received_at FROM adverse_events) e ON s.{key} = e.{key}
+WHERE NOT EXISTS (SELECT 1 FROM {feed} u WHERE u.{key} = s.{key} AND changed_at <= e.received_at)
+"""
+
+
+POINT_IN_TIME_SCORES_SQL = (
+    "SELECT patient_id, drug_id, event_date, symptoms, severity, outcome, reported_by, received_at, source_file,\n"
+    "       patient_risk_score, drug_risk_score, total_score, risk_tier, fda_reportable FROM ("
+    + ENRICHED_EVENTS_SQL
+    .replace("\nFROM patients\n", f"\nFROM ({_states('patients', 'patient_updates', 'patient_id', _P_COLS)})\n", 1)
+    .replace("\nFROM drugs\n", f"\nFROM ({_states('drugs', 'drug_updates', 'drug_id', _D_COLS)})\n", 1)
+    .replace("ON ev.patient_id = p.patient_id", "ON ev.patient_id = p.patient_id AND ev.received_at = p.received_at")
+    .replace("ON ev.drug_id = d.drug_id", "ON ev.drug_id = d.drug_id AND ev.received_at = d.received_at") + ")")
+
+DISPROPORTIONALITY_ONSET_SQL = f"""
+WITH r AS (SELECT drug_id, {SYMPTOM_SET} AS s, date_trunc('quarter', timezone('UTC', received_at)) AS q
+           FROM adverse_events WHERE drug_id IS NOT NULL),
+m AS (SELECT drug_id, q, unnest(s) AS term FROM r),
+qs AS (SELECT DISTINCT q AS upto FROM r),
+p AS (SELECT upto, drug_id, term, count(*) AS a FROM qs JOIN m ON q <= upto GROUP BY ALL HAVING count(*) >= 3),
+t AS (SELECT p.*, nd - a AS b, nt - a AS c, n - nd - nt + a AS d, n FROM p
+      JOIN (SELECT upto, drug_id, count(*) AS nd FROM qs JOIN r ON q <= upto GROUP BY ALL) USING (upto, drug_id)
+      JOIN (SELECT upto, term, count(*) AS nt FROM qs JOIN m ON q <= upto GROUP BY ALL) USING (upto, term)
+      JOIN (SELECT upto, count(*) AS n FROM qs JOIN r ON q <= upto GROUP BY ALL) USING (upto)),
+x AS (SELECT *, CASE WHEN c > 0 THEN (a / (a + b)) / (c / (c + d)) END AS prr,
+             n * power(a::DOUBLE * d - b::DOUBLE * c, 2)
+               / nullif((a + b)::DOUBLE * (c + d) * (a + c) * (b + d), 0) AS chi_square FROM t),
+f AS (SELECT * FROM x WHERE prr >= 2 AND chi_square >= 4)
+SELECT drug_id, term, year(min(upto)) || '-Q' || quarter(min(upto)) AS first_quarter, arg_min(a, upto) AS a,
+       arg_min(prr, upto) AS prr, arg_min(chi_square, upto) AS chi_square, max(upto) = (SELECT max(upto) FROM qs) AS still_signal
+FROM f GROUP BY drug_id, term
+""".replace("{WS}", WS)
+
+_MORE.update({
+    "submission_reconciliation": SUBMISSION_RECONCILIATION_SQL,
+    "reportable_backlog_trend": REPORTABLE_BACKLOG_TREND_SQL,
+    "signal_by_manufacturer_class": SIGNAL_BY_MANUFACTURER_CLASS_SQL,
+    "patient_polypharmacy_risk": PATIENT_POLYPHARMACY_RISK_SQL,
+    "boxed_warning_effect": BOXED_WARNING_EFFECT_SQL,
+    "point_in_time_scores": POINT_IN_TIME_SCORES_SQL,
+    "disproportionality_onset": DISPROPORTIONALITY_ONSET_SQL,
+})
+
 
 def all_queries() -> dict[str, str]:
     """Query name to reference SQL, for every query whose result SQL states exactly."""

@@ -58,6 +58,14 @@ REPORT_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+REGULATOR_SUBMISSIONS = T.StructType([
+    T.StructField("submission_id", T.LongType()),
+    T.StructField("patient_id", T.LongType()),
+    T.StructField("drug_id", T.LongType()),
+    T.StructField("event_date", T.StringType()),
+    T.StructField("submitted_at", T.TimestampType()),
+])
+
 RAW_TABLES = {
     "adverse_events": ADVERSE_EVENTS,
     "patients": PATIENTS,
@@ -65,6 +73,7 @@ RAW_TABLES = {
     "patient_updates": PATIENT_UPDATES,
     "drug_updates": DRUG_UPDATES,
     "report_lines": REPORT_LINES,
+    "regulator_submissions": REGULATOR_SUBMISSIONS,
 }
 
 # Column order of the stored silver table.

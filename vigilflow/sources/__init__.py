@@ -1,5 +1,5 @@
 """Readers and writers for the raw inputs and the stored tables."""
 
-from vigilflow.sources.tables import Inputs, load_inputs, read_table
+from vigilflow.sources.tables import Inputs, read_table
 
-__all__ = ["Inputs", "load_inputs", "read_table"]
+__all__ = ["Inputs", "read_table"]

@@ -48,6 +48,6 @@ class Inputs:
     def report_lines(self) -> DataFrame:
         return self.table("report_lines")
 
-
-def load_inputs(spark: SparkSession, root: str) -> Inputs:
-    return Inputs(spark, root)
+    @property
+    def regulator_submissions(self) -> DataFrame:
+        return self.table("regulator_submissions")
