@@ -107,3 +107,11 @@ def test_stored_silver_merge_equals_rebuild_and_is_idempotent(spark, scratch):
     again = dimensions.merge_silver_changes(spark, store, seed, events, patients, snap, patient_feed, feed,
                                             PATIENT_COLUMNS, DRUG_COLUMNS)
     assert _rows(again) == _rows(merged)
+
+
+def test_an_empty_feed_still_stores_the_snapshot_without_copies(spark, scratch):
+    snap = spark.createDataFrame([*SNAPSHOT, SNAPSHOT[0]], DRUGS)
+    none = spark.createDataFrame([], DRUG_UPDATES)
+    dimensions.merge_dimension(spark, f"{scratch}/drugs", none, "drug_id", DRUG_COLUMNS, snapshot=snap)
+    stored = dimensions.merge_dimension(spark, f"{scratch}/drugs", none, "drug_id", DRUG_COLUMNS)
+    assert _rows(stored) == _rows(snap.distinct())

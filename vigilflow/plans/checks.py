@@ -43,10 +43,11 @@ def _check(name: str, expected: DataFrame, actual: DataFrame) -> DataFrame:
         F.lit(name).alias("check_name"), e.alias("expected"), a.alias("actual"), (e == a).alias("passed"))
 
 
-def validate_layers(events: DataFrame, silver: DataFrame, signals: DataFrame,
+def validate_layers(events: DataFrame | int, silver: DataFrame, signals: DataFrame,
                     trends: DataFrame, reportable: DataFrame) -> DataFrame:
     """Post-load checks as rows of (check_name, expected, actual, passed).
 
+    ``events`` are the raw reports, or their number if a load has counted them.
     A failed check is reported, never raised, so the load still completes.
     """
     def n(df: DataFrame) -> DataFrame:
@@ -55,9 +56,13 @@ def validate_layers(events: DataFrame, silver: DataFrame, signals: DataFrame,
     def total(df: DataFrame, col: str) -> DataFrame:
         return df.agg(F.coalesce(F.sum(col), F.lit(0)).cast("bigint").alias("n"))
 
+    if isinstance(events, int):
+        events_n = silver.sparkSession.range(1).select(F.lit(events).cast("bigint").alias("n"))
+    else:
+        events_n = n(events)
     silver_n = n(silver)
     checks = [
-        _check("silver_matches_events", n(events), silver_n),
+        _check("silver_matches_events", events_n, silver_n),
         _check("signals_total_matches_silver", silver_n, total(signals, "total_events")),
         _check("trends_total_matches_silver", silver_n, total(trends, "total_events")),
         _check("reportable_matches_flags", n(silver.where(F.col("fda_reportable"))), n(reportable)),
@@ -78,6 +83,19 @@ def compliance_check(reportable: DataFrame, as_of: dt.date | str | Column | None
         F.count_if(F.col("reporting_deadline").isNull()).alias("missing_deadline"))
 
 
+def load_findings(events: DataFrame | int, tables: dict[str, DataFrame], as_of: dt.date | str) -> DataFrame:
+    """The validation and the regulator check over the tables of one load, a row per finding."""
+    checked = validate_layers(events, tables["enriched_events"], tables["safety_signals"],
+                              tables["monthly_trends"], tables["reportable_events"])
+    counts = ["reportable", "overdue", "due_within_7_days", "missing_deadline"]
+    regulator = (compliance_check(tables["reportable_events"], as_of)
+                 .unpivot([], counts, "name", "actual")
+                 .select(F.lit("regulator").alias("step"), "name", F.lit(None).cast("bigint").alias("expected"),
+                         "actual", F.lit(None).cast("boolean").alias("passed")))
+    return checked.select(F.lit("validation").alias("step"), F.col("check_name").alias("name"),
+                          "expected", "actual", "passed").unionByName(regulator)
+
+
 def reportable_workload_by_drug(reportable: DataFrame, as_of: dt.date | str | Column | None = None) -> DataFrame:
     """Per drug: reportable reports that are overdue, due within 7 days, due later or lack a deadline."""
     days = days_until(F.col("reporting_deadline"), as_of)

@@ -43,7 +43,7 @@ def merge_dimension(spark: SparkSession, store_root: str, changes: DataFrame, ke
         current, last_seq = store.table("current"), store.info().get("last_seq")
     pending = _pending(changes, last_seq)
     top = _max_seq(pending)
-    if top is None:
+    if top is None and store.current_run() is not None:
         return current
     run_id = new_run_id()
     store.write(run_id, "current", apply_change_feed(current, pending, key, columns))
@@ -97,7 +97,7 @@ def merge_silver_changes(spark: SparkSession, store_root: str, silver: DataFrame
     ``silver`` seeds the store on first use, together with the dimension
     snapshots. Changes above each feed's last applied change_seq are merged into
     the stored dimensions, and only silver rows of touched patients or drugs are
-    rebuilt. Returns the stored silver table.
+    rebuilt. Without new changes nothing is written. Returns the stored silver table.
     """
     store = TableSet(spark, store_root)
     if store.current_run() is None:
@@ -109,6 +109,8 @@ def merge_silver_changes(spark: SparkSession, store_root: str, silver: DataFrame
         last_p, last_d = info.get("last_patient_seq"), info.get("last_drug_seq")
     pend_p, pend_d = _pending(patient_changes, last_p), _pending(drug_changes, last_d)
     top_p, top_d = _max_seq(pend_p), _max_seq(pend_d)
+    if top_p is None and top_d is None and store.current_run() is not None:
+        return current_silver
     touched_p, touched_d = touched_keys(pend_p, "patient_id"), touched_keys(pend_d, "drug_id")
     if last_p is None:
         touched_p = touched_p.unionByName(copied_keys(cur_p, "patient_id"))

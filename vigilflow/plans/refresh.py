@@ -7,9 +7,9 @@ batch job: new files are enriched and appended to silver, files are never read
 twice, and a run that stops midway resumes from the checkpoint. Gold is then
 rebuilt from silver and published.
 
-Enriched rows depend on the patient and drug records too. The refresh keeps a
-fingerprint of those input files; when it changes, silver starts a new
-generation that re-reads every report file.
+Enriched rows depend on the patient and drug records too. Silver lies in a folder
+named after a fingerprint of those input files; when they change, a new folder
+starts, and every report file is read again.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from vigilflow.config import DEFAULT_RULES, Rules
 from vigilflow.operators.silver import enrich_events
-from vigilflow.plans.batch import counts_frame, read_raw, write_gold
+from vigilflow.plans.batch import counts_frame, keep_findings, read_raw, write_gold
 from vigilflow.plans.store import TableSet, new_run_id
 from vigilflow.sources.jsonl import stream_json_folder
 
@@ -61,12 +61,8 @@ def refresh(spark: SparkSession, raw_root: str, target_root: str, as_of: dt.date
     """
     raw = read_raw(spark, raw_root)
     store = TableSet(spark, target_root)
-    info = store.info()
     fingerprint = dimension_fingerprint([raw["patients"], raw["drugs"]])
-    generation = int(info.get("generation", 0))
-    if info.get("dimensions") not in (None, fingerprint):
-        generation += 1
-    base = f"{target_root.rstrip('/')}/incremental/gen={generation}"
+    base = f"{store.root}/incremental/dimensions={fingerprint}"
     silver_path, checkpoint = f"{base}/silver", f"{base}/checkpoint"
     append_new_reports(spark, f"{raw_root.rstrip('/')}/adverse_events", raw["patients"],
                                   raw["drugs"], silver_path, checkpoint, rules)
@@ -76,6 +72,6 @@ def refresh(spark: SparkSession, raw_root: str, target_root: str, as_of: dt.date
               "drugs": raw["drugs"].count(), "enriched_events": silver.count()}
     counts.update(write_gold(store, run_id, silver, as_of, rules))
     store.commit(run_id, {"as_of": str(as_of), "counts": counts, "kind": "incremental",
-                          "generation": generation, "dimensions": fingerprint,
                           "locations": {"enriched_events": silver_path}})
+    keep_findings(store, run_id, counts["adverse_events"], as_of)
     return counts_frame(spark, counts)

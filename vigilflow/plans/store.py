@@ -103,5 +103,9 @@ class TableSet:
         info = json.loads(row.info) if row.info else {}
         return info.get("locations", {}).get(name, self.path(row.run_id, name))
 
+    def writer(self, name: str) -> str | None:
+        """The run that wrote published table ``name``; a later run may have taken it over as it was."""
+        return self.info().get("writers", {}).get(name, self.current_run())
+
     def table(self, name: str, run_id: str | None = None) -> DataFrame:
         return self.spark.read.parquet(self.location(name, run_id))
