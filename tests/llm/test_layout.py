@@ -44,6 +44,20 @@ def test_order_minhash_notices_order(spark):
     assert near(0, 0) == 1 and near(0, 2) > 0.9 and near(0, 1) < 0.7
 
 
+@pytest.mark.parametrize("length", [20, 50, 100])
+def test_order_minhash_notices_order_in_short_texts(spark, length):
+    # Both halves keep their word pairs when they change places, so only the order tells the texts apart.
+    words = [f"w{i}" for i in range(length)]
+    half = length // 2
+    rows = [(n, v, " ".join(f"{n}{w}" for w in text)) for n in range(20)
+            for v, text in enumerate((words, words[half:] + words[:half]))]
+    texts = spark.createDataFrame(rows, "doc_id long, version int, text string")
+    prints = order_minhash.fingerprints(texts, ["doc_id", "version"], "text").groupBy("doc_id").pivot("version", [0, 1]).agg(F.first("fingerprint"))
+    near = prints.select(F.avg(order_minhash.likeness(F.col("0"), F.col("1")))).first()[0]
+    # Two k-mers of one half keep their order, which holds for about half of all pairs.
+    assert 0.3 < near < 0.56
+
+
 @pytest.mark.parametrize("held", [{0: 90}, {0: 10, 1: 80, 2: 0}, {0: 30, 1: 30, 2: 30}, {5: 40, 1: 50}, {0: 7, 1: 1, 2: 82}])
 def test_transfers_move_the_fewest_bytes(held):
     capacity = {0: 30, 1: 30, 2: 30}

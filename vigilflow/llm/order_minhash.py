@@ -1,12 +1,13 @@
 """Document fingerprints that notice reordering: order MinHash, in native expressions.
 
 A text's k-mers are its runs of ``K`` words, each numbered by how often it has
-occurred before, so that repeats count. Their hashes deal them out to
-``COMPONENTS`` components with two classes each. The k-mer with the smallest hash
-of each class is kept; the two of a component are put back into text order and
-hashed as a tuple. Two texts agree in a component only if they share its k-mers
-*and* have them in the same order, so the share of equal components falls with the
-edit distance, not just with the words in common.
+occurred before, so that repeats count. Each of ``COMPONENTS`` components ranks
+all of them by a hash of its own, keeps the two smallest, puts these back into
+text order and hashes them as a tuple. Two texts agree in a component only if they
+share its k-mers *and* have them in the same order, so the share of equal
+components falls with the edit distance, not just with the words in common. Every
+component of a text with two k-mers or more thus depends on their order, however
+short the text is.
 
 A text of fewer than ``K`` words is one k-mer; null, empty and blank texts have
 none, and an all-empty fingerprint. Equal texts have equal fingerprints.
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 K = 2
 COMPONENTS = 64
+#: Low bits of a ranked k-mer that hold its place, enough for the longest string; its hash fills those above.
+PLACE_BITS = 31
 #: Hexadecimal digits per component; ``EMPTY`` stands for a component without k-mers.
 DIGITS = 4
 EMPTY = "-" * DIGITS
@@ -28,6 +31,21 @@ TASKS_PER_PARTITION = 4
 RANGES_PER_TASK, MOST_RANGES = 4, 16_384
 
 
+def _ranked(component: int) -> Column:
+    """A k-mer's hash in a component's own order, with its place in the low bits; null without a k-mer."""
+    salt = (component + 1) * 0x9E3779B97F4A7C15 % 2**64 - 2**63
+    hashed = F.xxhash64(F.col("value").bitwiseXOR(F.lit(salt)))
+    return hashed.bitwiseAND(F.lit(-2**PLACE_BITS)).bitwiseOR(F.col("place").cast("long"))
+
+
+def _part(least: Column, second: Column) -> Column:
+    """The digits of a component: its two k-mers, hashed in text order."""
+    place = lambda ranked: ranked.bitwiseAND(F.lit(2**PLACE_BITS - 1))
+    one, other = F.shiftright(least, PLACE_BITS), F.shiftright(second, PLACE_BITS)
+    in_order = F.when(place(least) > place(second), F.xxhash64(other, one)).otherwise(F.xxhash64(one, other))
+    return F.when(least.isNull(), EMPTY).otherwise(F.right(F.lpad(F.hex(in_order), 16, "0"), F.lit(DIGITS)))
+
+
 def fingerprints(texts: DataFrame, keys: list[str], text_column: str) -> DataFrame:
     """``keys`` with the ``fingerprint`` of each text; the keys must tell the rows apart.
 
@@ -41,18 +59,14 @@ def fingerprints(texts: DataFrame, keys: list[str], text_column: str) -> DataFra
     seen = F.row_number().over(Window.partitionBy(*keys, "kmer").orderBy("place"))
     value = F.when(F.col("kmer").isNotNull(), F.xxhash64("kmer", seen))
     numbered = kmers.select(*keys, "place", value.alias("value"))
-    one, other = (F.when(F.pmod("value", F.lit(2)) == side, F.col("value")) for side in (0, 1))
-    least = (numbered.withColumn("component", F.pmod(F.shiftright("value", 1), F.lit(COMPONENTS)).cast("int"))
-             .groupBy(*keys, "component")
-             .agg(F.min(one).alias("one"), F.min_by("place", one).alias("place_of_one"),
-                  F.min(other).alias("other"), F.min_by("place", other).alias("place_of_other")))
-    in_order = F.when(F.col("place_of_one") > F.col("place_of_other"), F.xxhash64("other", "one"))
-    part = F.right(F.lpad(F.hex(F.coalesce(in_order, F.xxhash64("one", "other"))), 16, "0"), F.lit(DIGITS))
-    filled = F.when(F.col("component").isNotNull(), F.struct("component", part))
-    whole = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(COMPONENTS - 1)),
-                                     lambda c: F.coalesce(F.col("parts")[c], F.lit(EMPTY))), "")
-    return (least.groupBy(*keys).agg(F.map_from_entries(F.collect_list(filled)).alias("parts"))
-            .select(*keys, F.lower(whole).alias("fingerprint")))
+    # The smallest of each component is known to all rows of a text before the second is looked for.
+    text = Window.partitionBy(*keys)
+    least = numbered.select("*", *[F.min(_ranked(c)).over(text).alias(f"least_{c}") for c in range(COMPONENTS)])
+    both = least.groupBy(*keys).agg(
+        *[F.min(f"least_{c}").alias(f"least_{c}") for c in range(COMPONENTS)],
+        *[F.min(F.when(_ranked(c) > F.col(f"least_{c}"), _ranked(c))).alias(f"second_{c}") for c in range(COMPONENTS)])
+    whole = F.concat(*[_part(F.col(f"least_{c}"), F.col(f"second_{c}")) for c in range(COMPONENTS)])
+    return both.select(*keys, F.lower(whole).alias("fingerprint"))
 
 
 def likeness(one: Column, other: Column) -> Column:
