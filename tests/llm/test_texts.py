@@ -129,6 +129,15 @@ def test_weak_parts_count_only_together():
     assert kinds(f"{token} {'word ' * 100}{address}") == []
 
 
+def test_short_assigned_values_count_beside_an_identifier_or_address():
+    kinds = lambda text: [s[0] for s in credentials.find_spans(text)]
+    assert kinds("user: bob\npassword: hunter2\nhttps://db.example/x") == ["identifier", "secret", "endpoint"]
+    assert kinds("password: hunter2 for user: bob") == ["secret", "identifier"]
+    assert kinds("password: hunter2") == kinds("password: hunter2\n\nuser: bob") == []
+    assert kinds("token: https://db.example/x") == []
+    assert credentials.find_spans("password: hunter2 user: bob")[0] == ("secret", 0, 17)
+
+
 def test_redaction_replaces_secrets_only(spark):
     texts = [None, "", "plain words", 'a token = "0123456789abcdef0123" b', "deadbeefdeadbeef and deadbeefdeadbee"]
     rows = table(spark, texts).select(credentials.redact(F.col("text")).alias("x")).collect()

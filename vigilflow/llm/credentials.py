@@ -2,9 +2,9 @@
 
 Some findings stand alone: a named assignment, a cloud access key id, a long
 hexadecimal run. Others are weak by themselves: a user name, a random-looking
-token, the address of a service. These are reported only where parts that
-complement each other lie in one scope: within ``REACH`` characters of a secret
-part and not beyond a blank line.
+token, a named assignment of a short value, the address of a service. These are
+reported only where parts that complement each other lie in one scope: within
+``REACH`` characters of a secret part and not beyond a blank line.
 
 Positions are code points, ends exclusive. Null and empty texts hold no secrets.
 """
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 #: How far from a secret part the other parts of its credential may lie.
 REACH = 300
 REDACTED = "[REDACTED]"
+#: Length from which an assigned value counts as a secret by itself.
+LONG_VALUE = 12
 
 _ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                          re.ASCII | re.IGNORECASE)
@@ -51,12 +53,14 @@ def _random_looking(token: str) -> bool:
             and len(set(token)) >= 12)
 
 
+def _assignments(text: str) -> Iterator[re.Match]:
+    lower = text.lower()
+    return _ASSIGNMENT.finditer(text) if any(hint in lower for hint in _ASSIGNMENT_HINTS) else iter(())
+
+
 def base_spans(text: str) -> list[Span]:
     """Findings that stand alone."""
-    lower = text.lower()
-    found = []
-    if any(hint in lower for hint in _ASSIGNMENT_HINTS):
-        found += [("assign", *m.span()) for m in _ASSIGNMENT.finditer(text) if len(m[2]) >= 12]
+    found = [("assign", *m.span()) for m in _assignments(text) if len(m[2]) >= LONG_VALUE]
     found += [("access", *m.span()) for m in _ACCESS_KEY.finditer(text) if len(m[0]) >= 18]
     return found + [("hex", *m.span()) for m in _HEX.finditer(text)]
 
@@ -71,6 +75,9 @@ def linked_spans(text: str, base: list[Span]) -> list[Span]:
         return not at or reached[at - 1] <= match.start()
 
     secrets = [("secret", *m.span()) for m in _RANDOM_TOKEN.finditer(text) if _random_looking(m[0]) and free(m)]
+    # What looks like a short value may be the beginning of an address.
+    secrets += [("secret", *m.span()) for m in _assignments(text)
+                if len(m[2]) < LONG_VALUE and not text.startswith("://", m.end()) and free(m)]
     anchors = sorted([*secrets, *(s for s in base if s[0] != "access")], key=lambda s: s[1])
     if not anchors:
         return []
