@@ -205,3 +205,14 @@ def test_toxicity_is_learned_from_words(spark):
     assert len({r.s for r in blank}) == 1 and 0 <= blank[0].s < 0.5
     assert toxicity.fit(docs, labels.limit(0)) == {}
 
+
+def test_rare_toxic_words_add_up_over_the_rounds(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SHARDS", 1)
+    # Every word stands in two documents only, too few for a weight after a single round.
+    rows = [(i, f"{i // 2:03d}word", i // 2 % 2) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    weights = toxicity.fit(docs, docs.select("doc_id", "toxic"))
+    scores = docs.select("toxic", toxicity.score(F.col("text"), weights).alias("s")).groupBy("toxic").agg(F.min("s"), F.max("s"))
+    (_, _, clean), (_, toxic, _) = sorted(scores.collect())
+    assert toxic > clean
+

@@ -120,8 +120,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     state = pd.DataFrame({"place": np.empty(0, int), "z": np.empty(0), "n": np.empty(0)})
     for _ in range(ROUNDS):
         mixed = rows.mapInPandas(_learn(state), "place int, z double, n double").groupBy("place")
-        # Coordinates that cannot have a weight yet are dropped; this bounds what the driver gets.
-        state = mixed.agg(F.avg("z").alias("z"), F.avg("n").alias("n")).filter(F.abs("z") > L1 / 2).toPandas()
+        # All of the state goes on, so that rare words add up over the rounds: at most 2**FEATURE_BITS rows.
+        state = mixed.agg(F.avg("z").alias("z"), F.avg("n").alias("n")).toPandas()
     weights = _weights(state["z"].to_numpy(), state["n"].to_numpy())
     return {int(p): float(w) for p, w in zip(state["place"], weights, strict=True) if w}
 
