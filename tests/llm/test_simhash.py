@@ -83,6 +83,14 @@ def test_large_buckets_lose_no_link(spark, monkeypatch, block):
     assert {v: top(v) for v in values} == expected
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(50)) for name in "abc")
+    rows = [(1, one), (1, one), (2, one), (None, two), (None, two), (2, three), (None, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=lambda r: r[1]) == [(1, one), (None, two), (2, three)]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(docs).count() == 0

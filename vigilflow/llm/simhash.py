@@ -189,11 +189,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                      words_per_shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """The documents that name their component: one of each group of near copies.
+    """One row of each group of near copies: the one with the smallest id.
 
-    Rows that share an id stay or go together; rows without an id stay.
+    Rows with equal ids are told apart by their texts and then by their places in
+    the table; a row without an id stays only if its whole group has none.
     """
-    groups = near_duplicates(docs, id_column, text_column, words_per_shingle, max_bits)
-    spare = free_name(docs, "spare_id")
-    gone = groups.filter(F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias(spare)).distinct()
-    return docs.join(gone, docs[id_column] == gone[spare], "left_anti")
+    rank = free_name(docs, "rank")
+    order = F.struct(F.col(id_column).isNull().alias("last"), F.col(id_column).alias("id"),
+                     F.xxhash64(text_column).alias("text"), F.monotonically_increasing_id().alias("row"))
+    ranked = docs.withColumn(rank, order).checkpoint()  # row numbers could change if they were made again
+    groups = near_duplicates(ranked, rank, text_column, words_per_shingle, max_bits)
+    spare = groups.filter(F.col(f"{rank}.row") != F.col("component_id.row")).select(F.col(f"{rank}.row").alias("spare"))
+    return ranked.join(spare, ranked[rank]["row"] == spare["spare"], "left_anti").drop(rank)
