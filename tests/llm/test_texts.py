@@ -184,6 +184,15 @@ def test_language_of_held_out_texts(spark):
     assert {r.x.lang_pred for r in tested.select(language_id.predict(F.col("text"), nothing).alias("x")).collect()} == {"und"}
 
 
+def test_rare_languages_keep_training_rows(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAINING_DOCUMENTS", 50)
+    rows = [(i, "kalo mitu lomi", "aa") for i in range(3000)] + [(3000 + i, "schung erzt ungsch", "bb") for i in range(3)]
+    rows += [(4000 + i, "word", f"x{i:03d}") for i in range(300)]
+    languages, logs = language_id.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert len(languages) == 302
+    assert (np.ptp(logs, axis=0) > 0).all()  # without a training row all n-grams would be equally likely
+
+
 def test_toxicity_is_learned_from_words(spark):
     rng = random.Random(10)
     bad = ["vileword", "foulterm", "nastyname"]

@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PLACES = 2**16
-#: Learning happens on at most about this many labelled documents, drawn by a hash of their ids.
+#: Learning happens on about this many labelled documents, drawn by a hash of their ids,
 TRAINING_DOCUMENTS = 20_000
-#: So many of the commonest labels are learned: more than there are languages written by many people.
-LANGUAGES = 256
+#: and on about this many of each language at least, or all that it has.
+LEAST_OF_EACH = 100
 UNKNOWN = "und"
 #: Characters hashed at a time, so that long texts need little memory.
 BLOCK = 1 << 16
@@ -49,24 +49,27 @@ def fit(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
         language_column: str = "lang") -> tuple[list[str], np.ndarray]:
     """Languages and their log probabilities, learned from the labelled documents given."""
     known = docs.filter(F.col(text_column).isNotNull() & F.col(language_column).isNotNull())
-    sizes = known.groupBy(language_column).count().orderBy(F.desc("count"), language_column).limit(LANGUAGES).collect()
+    sizes = known.groupBy(language_column).count().collect()
     languages = sorted(row[0] for row in sizes)
     share = TRAINING_DOCUMENTS / max(sum(row[1] for row in sizes), TRAINING_DOCUMENTS)
+    rates = known.sparkSession.createDataFrame([(row[0], max(share, LEAST_OF_EACH / row[1])) for row in sizes],
+                                               "language string, rate double")
     number = {language: i for i, language in enumerate(languages)}
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros((len(languages), PLACES), np.int64)
         for frame in frames:
             for text, language in zip(frame["text"], frame["language"], strict=True):
-                if language in number:
-                    for places in ngram_places(text):
-                        counts[number[language]] += np.bincount(places, minlength=PLACES)
+                for places in ngram_places(text):
+                    counts[number[language]] += np.bincount(places, minlength=PLACES)
         row, place = counts.nonzero()
         yield pd.DataFrame({"row": row, "place": place, "count": counts[row, place]})
 
-    drawn = (known.filter(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < share * 1_000_000)
-             .select(F.col(text_column).alias("text"), F.col(language_column).alias("language")))
-    # At most LANGUAGES * PLACES rows, whatever the number of documents.
+    draw = F.pmod(F.xxhash64(id_column), F.lit(1_000_000))
+    drawn = (known.select(F.col(text_column).alias("text"), F.col(language_column).alias("language"), draw.alias("draw"))
+             .join(F.broadcast(rates), "language").filter(F.col("draw") < F.col("rate") * 1_000_000)
+             .select("text", "language"))
+    # At most PLACES rows for each language, whatever the number of documents.
     found = (drawn.mapInPandas(counted, "row int, place int, count long")
              .groupBy("row", "place").agg(F.sum("count").alias("count")).toPandas())
     counts = np.full((PLACES, len(languages)), 0.5)
