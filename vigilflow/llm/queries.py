@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from vigilflow.llm import (
     byte_bpe,
+    collocations,
     credentials,
     decontamination,
+    fill_in_middle,
     language_id,
     order_minhash,
+    repeated_passages,
     resharding,
     simhash,
     token_counts,
@@ -161,3 +164,24 @@ def even_shards(spark: SparkSession, folder: str) -> DataFrame:
     return resharding.rewrite(placed, changed, SHARDS, path).select(
         "doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document how its fill-in-the-middle text is cut, with digests of that text and of the text restored from it."""
+    made = _table(spark, folder, "documents").select(
+        "doc_id", fill_in_middle.transformed(F.coalesce("text", F.lit("")), F.col("doc_id"), seed=7).alias("made"))
+    back = fill_in_middle.restored(F.col("made.output"), F.col("made.form"))
+    return made.select("doc_id", "made.n", "made.form", "made.prefix_chars", "made.middle_chars",
+                       F.sha2("made.output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document how much of its text also stands elsewhere, and a digest of the rest."""
+    cut = repeated_passages.without_repeats(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def typical_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations.collocations(_table(spark, folder, "documents"), least=100, most=2000, inside=100)
