@@ -117,8 +117,14 @@ def windows(texts: DataFrame, least: int) -> DataFrame:
             for ahead in range(LONGEST):
                 columns.append(np.where(going, lead[ahead:len(going) + ahead], 0))
                 going = going & goes_on[ahead:len(going) + ahead]
-            # A rare word still counts as a word: its window is empty.
-            found, sizes = np.unique(np.column_stack(columns)[block.ids != 0], axis=0, return_counts=True)
+            # Most windows hold one word, or none if it is rare: it still counts as a word.
+            table = np.column_stack(columns)[block.ids != 0]
+            long = table[:, 1] != 0
+            single = np.bincount(table[~long, 0])
+            alone = np.flatnonzero(single)
+            found, sizes = np.unique(table[long], axis=0, return_counts=True)
+            found = np.concatenate([np.pad(alone[:, None], ((0, 0), (0, LONGEST - 1))), found])
+            sizes = np.concatenate([single[alone], sizes])
             names = pa.array([None, *block.words[1:]], pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays(
                 [pa.array([block.lang] * len(found), pa.string()), *[names.take(pa.array(c)) for c in found.T], pa.array(sizes)],

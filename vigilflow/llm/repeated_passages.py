@@ -124,10 +124,10 @@ def _cut(pieces: DataFrame, gram: int) -> DataFrame:
     """The segments of all pieces of text, as rows of ``_SEGMENT``.
 
     A segment that follows itself, as in a run of one letter, is one row with
-    several copies; ``span`` counts the strings of them all. Passages are only
-    kept once few are left.
+    several copies; ``span`` counts the strings of them all. Passages are kept
+    for the next grams once few are left.
     """
-    keep = gram > GRAMS[0]
+    inner, keep = gram > GRAMS[0], GRAMS[0] < gram < WIDTH
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,7 +155,7 @@ def _cut(pieces: DataFrame, gram: int) -> DataFrame:
                     ids.take(pa.array(row)), pa.array(twins[row]), pa.array(offsets[row] + start - shift[of]),
                     pa.array((end - start + 1).astype(np.int32)), pa.array((closing - start + 1).astype(np.int32)),
                     pa.array(copies[row] * np.diff(np.append(runs, len(same)))), pa.array(parents[row].view(np.int64)),
-                    pa.array((_refine(parents[row], bucket) if keep else bucket).view(np.int64)),
+                    pa.array((_refine(parents[row], bucket) if inner else bucket).view(np.int64)),
                     pa.array(whole.view(np.int64)), pa.array(passages, pa.binary())],
                     ["id", "twin", "at", "windows", "span", "copies", "parent", "bucket", "whole", "passage"])
 
@@ -181,12 +181,13 @@ def repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
         cut = _cut(pieces, gram)
         sizes = cut.groupBy(*bucket).agg(F.sum("copies").alias("size")).filter(F.col("size") > 1)
         shared = stored(cut.join(sizes.drop("size"), bucket))
+        if gram == WIDTH:  # a bucket holds one string only
+            found.append(shared.select("id", "twin", "at", "span"))
+            break
         kinds = stored(shared.groupBy(*bucket, "whole").agg(
             F.sum("copies").alias("copies"), F.min(F.struct("id", "twin", "at", "windows", "passage")).alias("one")))
         several = kinds.filter(F.col("copies") > 1).drop("copies", "one")
         found.append(shared.join(several, [*bucket, "whole"]).select("id", "twin", "at", "span"))
-        if gram == WIDTH:
-            break
         mixed = kinds.groupBy(*bucket).agg(F.count("*").alias("kinds")).filter(F.col("kinds") > 1).drop("kinds")
         # Whether a kind has one copy or more is all that matters from here on.
         open_kinds = kinds.join(mixed, bucket).select("one.*", F.least("copies", F.lit(2)).alias("copies"),
