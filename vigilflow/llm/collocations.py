@@ -6,11 +6,12 @@ Only the longest windows are counted: at every word, that word and the next
 gives the count of every shorter phrase, of single words and of all words, without
 listing n-grams of each length.
 
-Before that, windows are shortened where no frequent phrase can go on. Word pairs
-are counted into ``CELLS`` shared counters; a pair whose counter stays below the
-limit is rarer than that itself, so no frequent phrase contains it. This map of
-frequent counters is ``CELLS`` bits at any size of the corpus. Where counters fill
-up, fewer windows are shortened; the result is the same.
+Before that, windows are shortened where no frequent phrase can go on. Every task
+counts the phrases it meets, of all lengths, into ``CELLS`` shared counters that stop
+at the limit; a phrase whose counter stays below is rarer than that itself. These
+counters, and the map of the full ones, have the same size for any corpus. If they
+fill up (at about ``CELLS`` times the limit in words), fewer windows are shortened;
+the result is the same.
 
 A phrase is scored at each of its cuts into two parts: how often it occurs, over
 how often it would if its parts were unrelated; the lowest score counts. Phrases
@@ -34,14 +35,15 @@ from pyspark.sql import functions as F
 from vigilflow.llm.frames import stored
 
 LONGEST = 5
-CELLS = 2**27
+CELLS = 2**26
+#: Counters that travel in one row, between the tasks that count and those that add up.
+PART = 2**16
 #: Tasks that rank one language's phrases side by side before the last ranking.
 RANKING_TASKS = 64
 #: Bytes of text whose windows are counted together in a task.
-BLOCK = 4 * 2**20
+BLOCK = 2 * 2**20
 
 _WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
-_BITS = 32_768  # per row of Spark's bitmap functions
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(string.ascii_uppercase.encode() + b"\t" + _ENDS, string.ascii_lowercase.encode() + b" " + b"\n" * len(_ENDS))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -59,15 +61,14 @@ class Block:
         digests = np.array([xxhash.xxh64_intdigest(w, len(lang)) for w in self.words], np.uint64)
         self.digests = (digests ^ np.uint64(xxhash.xxh64_intdigest(lang))) * _MIX
 
-    def counters(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each place the counter of its word, and the one of its word with the next."""
-        digest = self.digests[self.ids]
-        pair = (digest ^ np.append(digest[1:], np.uint64(0)) >> np.uint64(7)) * _MIX
-        return tuple((x >> np.uint64(65 - CELLS.bit_length())).astype(np.int64) for x in (digest, pair))
-
-    def pairs(self) -> np.ndarray:
-        """Places whose word is followed by another of the same piece."""
-        return (self.ids != 0) & (np.append(self.ids[1:], 0) != 0)
+    def counters(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For one word, two and so on: which places start so many words of a piece, and the counter of each such phrase."""
+        word, whole = self.digests[self.ids], self.ids != 0
+        phrase, fits = word, whole
+        for _ in range(LONGEST):
+            yield fits, (phrase >> np.uint64(65 - CELLS.bit_length())).astype(np.int32)
+            word, whole = np.append(word[1:], word[:1]), np.append(whole[1:], False)
+            phrase, fits = (phrase ^ word >> np.uint64(7)) * _MIX, fits & whole
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
@@ -86,21 +87,34 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
 
 def _frequent(texts: DataFrame, least: int) -> np.ndarray:
     """A bit for every counter that reaches ``least``: ``CELLS / 8`` bytes."""
+    kind = np.min_scalar_type(2 * least)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(CELLS, kind)
         for block in _blocks(batches):
-            word, pair = block.counters()
-            cells, sizes = np.unique(np.concatenate([word[block.ids != 0], pair[block.pairs()]]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(sizes)], ["cell", "n"])
-
-    full = texts.mapInArrow(counted, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-    place = F.col("cell").cast("long") + 1  # these functions number places from 1
-    maps = full.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    bits = np.zeros(CELLS // 8, np.uint8)
-    for row in maps.toLocalIterator():
-        at = (row["part"] - 1) * _BITS // 8
-        bits[at:at + _BITS // 8] = np.frombuffer(row["bits"], np.uint8)
-    return bits
+            for fits, cells in block.counters():
+                met, sizes = np.unique(cells[fits], return_counts=True)
+                held[met] = np.minimum(held[met] + sizes, least)
+        for part in range(CELLS // PART):
+            counts = held[part * PART:(part + 1) * PART]
+            if counts.any():
+                yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": pa.array([counts.tobytes()])})
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                counts = np.frombuffer(counts, kind)
+                sums[part] = np.minimum(sums[part] + counts, least).astype(kind) if part in sums else counts
+        for part, counts in sums.items():
+            bits = np.packbits(counts >= least, bitorder="little").tobytes()
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "bits": pa.array([bits])})
+
+    full = (texts.mapInArrow(counted, "part int, counts binary").repartition("part").mapInArrow(added, "part int, bits binary"))
+    bits = np.zeros((CELLS // PART, PART // 8), np.uint8)
+    for row in full.collect():
+        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel()
 
 
 def windows(texts: DataFrame, least: int) -> DataFrame:
@@ -110,13 +124,11 @@ def windows(texts: DataFrame, least: int) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = shared.value
         for block in _blocks(batches):
-            word, pair = (marked[cells >> 3] >> (cells & 7) & 1 == 1 for cells in block.counters())
-            goes_on = np.append(pair & block.pairs(), np.zeros(LONGEST, bool))
-            going, lead = word & (block.ids != 0), np.append(block.ids, np.zeros(LONGEST, np.int32))
-            columns = []
-            for ahead in range(LONGEST):
-                columns.append(np.where(going, lead[ahead:len(going) + ahead], 0))
-                going = going & goes_on[ahead:len(going) + ahead]
+            going, lead, columns = np.ones(len(block.ids), bool), block.ids, []
+            for fits, cells in block.counters():
+                going = going & fits & (marked[cells >> 3] >> (cells & 7).astype(np.uint8) & 1 == 1)
+                columns.append(np.where(going, lead, 0))
+                lead = np.append(lead[1:], np.int32(0))
             # Most windows hold one word, or none if it is rare: it still counts as a word.
             table = np.column_stack(columns)[block.ids != 0]
             long = table[:, 1] != 0
