@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import random
+import struct
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from vigilflow.llm import order_minhash, resharding
@@ -39,11 +41,49 @@ def test_order_minhash_notices_order(spark):
     moved = [w for b in blocks[::-1] for w in b]
     texts = spark.createDataFrame([(0, " ".join(words)), (1, " ".join(moved)), (2, " ".join([*words[:300], "new", *words[300:]]))],
                                   "doc_id long, text string")
-    prints = {r.doc_id: r.fingerprint for r in order_minhash.fingerprints(texts, ["doc_id"], "text").collect()}
+    prints = {r.doc_id: r.fingerprint for r in order_minhash.with_fingerprint(texts, "text", "fingerprint").collect()}
     near = lambda a, b: spark.range(1).select(order_minhash.likeness(F.lit(prints[a]), F.lit(prints[b]))).first()[0]
     assert near(0, 0) == 1 and near(0, 2) > 0.9 and near(0, 1) < 0.7
 
 
+def plain_fingerprint(text: str | None) -> str:
+    """The fingerprint by its definition: every component looks through all k-mers from its own starting point on."""
+    signed = lambda h: h - 2**64 if h >= 2**63 else h
+    long = lambda value, seed: xxhash.xxh64_intdigest(struct.pack("<q", value), seed)
+    seen, kmers = Counter(), []
+    words = (text or "").split()
+    for at in range(max(len(words) - 1, min(len(words), 1))):
+        value = 42
+        for word in words[at:at + 2]:
+            value = xxhash.xxh64_intdigest(word.encode(), value)
+        value = signed(value) >> 31
+        numbered = xxhash.xxh64_intdigest(struct.pack("<i", seen[value]), long(value, 42))
+        kmers.append((signed(numbered) >> 31, at))
+        seen[value] += 1
+    parts = []
+    for component in range(64):
+        start = (component - 32) * 2**27
+        first = sorted(kmers, key=lambda kmer: (kmer[0] < start, kmer))[:2]
+        one, other = (h for h, _ in sorted(first * (3 - len(first)), key=lambda kmer: kmer[1])[:2]) if first else (0, 0)
+        parts.append(f"{long(other, long(one, 42)):016x}"[-4:] if first else "----")
+    return "".join(parts)
+
+
+def test_order_minhash_by_definition(spark):
+    rng = random.Random(5)
+    texts = [None, "", " ", "one", "two words", "a a a a a a", *[" ".join(rng.choices("abcdefghijk", k=n)) for n in (3, 9, 40, 300, 3000)]]
+    rows = spark.createDataFrame([(n, t, "x") for n, t in enumerate(texts)], "doc_id long, text string, kmers_of_text string")
+    for r in order_minhash.with_fingerprint(rows, "text", "fingerprint").collect():
+        assert r.fingerprint == plain_fingerprint(texts[r.doc_id]), texts[r.doc_id]
+
+
+def test_order_minhash_keeps_rows_with_equal_ids(spark):
+    rows = [(1, "a b c"), (1, "d e f"), (1, "d e f"), (None, "x y"), (2, None)]
+    found = order_minhash.under_splices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_chars) for r in found) == [(0, 3), (1, 5), (1, 5), (1, 5), (2, 0)]
+    assert order_minhash.under_splices(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
 @pytest.mark.parametrize("length", [20, 50, 100])
 def test_order_minhash_notices_order_in_short_texts(spark, length):
     # Both halves keep their word pairs when they change places, so only the order tells the texts apart.
@@ -52,7 +92,7 @@ def test_order_minhash_notices_order_in_short_texts(spark, length):
     rows = [(n, v, " ".join(f"{n}{w}" for w in text)) for n in range(20)
             for v, text in enumerate((words, words[half:] + words[:half]))]
     texts = spark.createDataFrame(rows, "doc_id long, version int, text string")
-    prints = order_minhash.fingerprints(texts, ["doc_id", "version"], "text").groupBy("doc_id").pivot("version", [0, 1]).agg(F.first("fingerprint"))
+    prints = order_minhash.with_fingerprint(texts, "text", "fingerprint").groupBy("doc_id").pivot("version", [0, 1]).agg(F.first("fingerprint"))
     near = prints.select(F.avg(order_minhash.likeness(F.col("0"), F.col("1")))).first()[0]
     # Two k-mers of one half keep their order, which holds for about half of all pairs.
     assert 0.3 < near < 0.56
