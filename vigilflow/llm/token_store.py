@@ -49,25 +49,24 @@ class WordEncoder:
         self.encode_all = tokenizer.encode_batch_fast
         self.merge = tokenizer.model.tokenize
         self.spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.words = Memo(self._word)
-        self.cores = Memo(self._core)
-
-    def _core(self, text: str) -> bytes:
-        if text.isalpha() and unicodedata.is_normalized("NFC", text):  # one piece already: only merges are left
-            spelled = text if text.isascii() else self.spell(text)[0][0]
-            return array("i", [token.id for token in self.merge(spelled)]).tobytes()
-        return array("i", self.encode_all([text], add_special_tokens=False)[0].ids).tobytes()
+        self.words = Memo(self._word, limit=500_000)
 
     def _word(self, word: str) -> bytes:
-        # Letters and the marks after them are tokenized apart, and case does not matter.
         core = word.rstrip(_PUNCTUATION)
         if core.isalpha() and "Σ" not in core:  # its lower case depends on what follows
-            return self.cores[core.lower()] + (self.cores[word[len(core):]] if len(core) < len(word) else b"")
+            if core != word:  # letters and the marks after them are tokenized apart
+                return self.words[core.lower()] + self.words[word[len(core):]]
+            if word == word.lower() and unicodedata.is_normalized("NFC", word):  # one piece already: only merges are left
+                spelled = word if word.isascii() else self.spell(word)[0][0]
+                return array("i", [token.id for token in self.merge(spelled)]).tobytes()
         return array("i", self.encode_all([word], add_special_tokens=False)[0].ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         if _CONTROL_SPACE.search(text):
             return np.array(self.encode_all([text], add_special_tokens=False)[0].ids, np.int32)
+        lower = text.lower()
+        if text.isascii() or "Σ" not in text and unicodedata.is_normalized("NFC", text) and unicodedata.is_normalized("NFC", lower):
+            text = lower  # case does not matter to these vocabularies, and fewer words are new
         return np.frombuffer(b"".join(map(self.words.__getitem__, text.split())), np.int32)
 
 

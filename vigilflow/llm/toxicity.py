@@ -25,6 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,8 @@ FEATURE_BITS = 20
 #: A word's first letters, as a stand-in for its stem.
 STEM_LETTERS = 5
 SHARDS = 4
+#: Places whose state travels in one row.
+BLOCK = 4096
 ROUNDS = 4
 #: Learning happens on at most about this many labelled documents, drawn by a hash of their ids.
 TRAINING_DOCUMENTS = 24_000
@@ -79,12 +82,11 @@ def _score(total: float) -> float:
     return float(1 / (1 + np.exp(-np.clip(total, -35, 35))))
 
 
-def _learn(state: pd.DataFrame):
-    """One pass over a shard, starting from the averaged state."""
+def _learn(state: Broadcast):
+    """One pass over a shard, starting from the averaged state; gives out the state in blocks of places."""
 
     def learned(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        z, n = np.zeros(2**FEATURE_BITS), np.zeros(2**FEATURE_BITS)
-        z[state["place"]], n[state["place"]] = state["z"], state["n"]
+        z, n = state.value.copy()
         met = np.zeros(len(z), bool)
         for frame in frames:
             for places, label in zip(frame["places"], frame["label"], strict=True):
@@ -94,15 +96,27 @@ def _learn(state: pd.DataFrame):
                 z[places] = zs + slope - (np.sqrt(ns + slope**2) - np.sqrt(ns)) / ALPHA * w
                 n[places] = ns + slope**2
                 met[places] = True
-        place = np.flatnonzero(met)
-        yield pd.DataFrame({"place": place, "z": z[place], "n": n[place]})
+        for at in np.flatnonzero(met.reshape(-1, BLOCK).any(axis=1)):
+            block = slice(at * BLOCK, (at + 1) * BLOCK)
+            yield pd.DataFrame({"block": [at], "met": [met[block].tobytes()], "state": [np.stack([z[block], n[block]]).tobytes()]})
 
     return learned
 
 
+def _averaged(shards: pd.DataFrame) -> pd.DataFrame:
+    """A block's state, averaged at each place over the shards that met it: ``SHARDS`` rows at most."""
+    met = np.stack([np.frombuffer(m, bool) for m in shards["met"]])
+    states = np.stack([np.frombuffer(s).reshape(2, -1) for s in shards["state"]])
+    mean = (states * met[:, None]).sum(axis=0) / np.maximum(met.sum(axis=0), 1)
+    return pd.DataFrame({"block": shards["block"][:1], "met": [met.any(axis=0).tobytes()], "state": [mean.tobytes()]})
+
+
 def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
         label_column: str = "toxic") -> dict[int, float]:
-    """Learn the weights (place to weight, zeros left out) from documents with a 0/1 label."""
+    """Learn the weights (place to weight, zeros left out) from documents with a 0/1 label.
+
+    Documents and labels with equal ids are paired each with each, and every pair trains once more.
+    """
     known = labels.filter(F.col(label_column).isin(0, 1) & F.col(id_column).isNotNull())
     share = TRAINING_DOCUMENTS / max(known.count(), TRAINING_DOCUMENTS)
     drawn = known.filter(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < share * 1_000_000)
@@ -113,17 +127,23 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
         for texts in batches:
             yield pa.array([features(t.as_py()) for t in texts], pa.list_(pa.int32()))
 
-    rows = (docs.filter(F.col(text_column).isNotNull())
-            .join(F.broadcast(drawn), docs[id_column] == drawn["id"])  # about TRAINING_DOCUMENTS short rows at most
-            .select("id", "label", places(F.col(text_column)).alias("places"))
+    rows = (docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).filter(F.col("text").isNotNull())
+            .join(F.broadcast(drawn), "id")  # about TRAINING_DOCUMENTS short rows at most
+            .select("id", "label", places(F.col("text")).alias("places"))
             .repartition(SHARDS, "id").sortWithinPartitions(F.xxhash64("id", F.lit(7))).checkpoint())
-    state = pd.DataFrame({"place": np.empty(0, int), "z": np.empty(0), "n": np.empty(0)})
+    blocks = "block int, met binary, state binary"
+    state = np.zeros((2, 2**FEATURE_BITS))
     for _ in range(ROUNDS):
-        mixed = rows.mapInPandas(_learn(state), "place int, z double, n double").groupBy("place")
-        # All of the state goes on, so that rare words add up over the rounds: at most 2**FEATURE_BITS rows.
-        state = mixed.agg(F.avg("z").alias("z"), F.avg("n").alias("n")).toPandas()
-    weights = _weights(state["z"].to_numpy(), state["n"].to_numpy())
-    return {int(p): float(w) for p, w in zip(state["place"], weights, strict=True) if w}
+        # All of the state goes on, so that rare words add up over the rounds: 16 bytes a place.
+        shared = docs.sparkSession.sparkContext.broadcast(state)
+        learned = rows.mapInPandas(_learn(shared), blocks).groupBy("block").applyInPandas(_averaged, blocks)
+        state = state.copy()
+        for row in learned.toLocalIterator():
+            met, at = np.frombuffer(row["met"], bool), row["block"] * BLOCK
+            state[:, at:at + BLOCK][:, met] = np.frombuffer(row["state"]).reshape(2, -1)[:, met]
+        shared.unpersist()
+    weights = _weights(*state)
+    return {int(p): float(weights[p]) for p in np.flatnonzero(weights)}
 
 
 def score(text: Column, weights: dict[int, float]) -> Column:
