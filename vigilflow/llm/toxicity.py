@@ -98,17 +98,23 @@ def _learn(state: Broadcast):
                 met[places] = True
         for at in np.flatnonzero(met.reshape(-1, BLOCK).any(axis=1)):
             block = slice(at * BLOCK, (at + 1) * BLOCK)
-            yield pd.DataFrame({"block": [at], "met": [met[block].tobytes()], "state": [np.stack([z[block], n[block]]).tobytes()]})
+            yield pd.DataFrame({"block": [at], "met": [np.packbits(met[block]).tobytes()],
+                                "state": [np.stack([z[block], n[block]]).astype(np.float32).tobytes()]})
 
     return learned
 
 
+def _met(packed: bytes) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(packed, np.uint8)).astype(bool)
+
+
 def _averaged(shards: pd.DataFrame) -> pd.DataFrame:
     """A block's state, averaged at each place over the shards that met it: ``SHARDS`` rows at most."""
-    met = np.stack([np.frombuffer(m, bool) for m in shards["met"]])
-    states = np.stack([np.frombuffer(s).reshape(2, -1) for s in shards["state"]])
+    met = np.stack([_met(m) for m in shards["met"]])
+    states = np.stack([np.frombuffer(s, np.float32).reshape(2, -1) for s in shards["state"]])
     mean = (states * met[:, None]).sum(axis=0) / np.maximum(met.sum(axis=0), 1)
-    return pd.DataFrame({"block": shards["block"][:1], "met": [met.any(axis=0).tobytes()], "state": [mean.tobytes()]})
+    return pd.DataFrame({"block": shards["block"][:1], "met": [np.packbits(met.any(axis=0)).tobytes()],
+                         "state": [mean.astype(np.float32).tobytes()]})
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -134,13 +140,13 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     blocks = "block int, met binary, state binary"
     state = np.zeros((2, 2**FEATURE_BITS))
     for _ in range(ROUNDS):
-        # All of the state goes on, so that rare words add up over the rounds: 16 bytes a place.
+        # All of the state goes on, so that rare words add up over the rounds: 8 bytes a place.
         shared = docs.sparkSession.sparkContext.broadcast(state)
         learned = rows.mapInPandas(_learn(shared), blocks).groupBy("block").applyInPandas(_averaged, blocks)
         state = state.copy()
         for row in learned.toLocalIterator():
-            met, at = np.frombuffer(row["met"], bool), row["block"] * BLOCK
-            state[:, at:at + BLOCK][:, met] = np.frombuffer(row["state"]).reshape(2, -1)[:, met]
+            met, at = _met(row["met"]), row["block"] * BLOCK
+            state[:, at:at + BLOCK][:, met] = np.frombuffer(row["state"], np.float32).reshape(2, -1)[:, met]
         shared.unpersist()
     weights = _weights(*state)
     return {int(p): float(weights[p]) for p in np.flatnonzero(weights)}
