@@ -1,77 +1,25 @@
-"""Incremental refresh: enrich only report files that arrived since the last run.
+"""Incremental refresh: take in report files that arrived since the last run.
 
-Structured Streaming's file source remembers, in its checkpoint, which files it
-has read, and the Parquet file sink commits each batch exactly once through its
-metadata log. Run with an ``availableNow`` trigger, the pair is an incremental
-batch job: new files are enriched and appended to silver, files are never read
-twice, and a run that stops midway resumes from the checkpoint. Gold is then
-rebuilt from silver and published.
-
-Enriched rows depend on the patient and drug records too. Silver lies in a folder
-named after a fingerprint of those input files; when they change, a new folder
-starts, and every report file is read again.
+Files of earlier runs are never read again, and readers see the previous complete
+set of tables until the new one is published (``plans/update.py``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vigilflow.config import DEFAULT_RULES, Rules
-from vigilflow.operators.silver import enrich_events
-from vigilflow.plans.batch import counts_frame, keep_findings, read_raw, write_gold
-from vigilflow.plans.store import TableSet, new_run_id
-from vigilflow.sources.jsonl import stream_json_folder
-
-
-def dimension_fingerprint(dims: list[DataFrame]) -> str:
-    """Changes when a file is added, removed or replaced under its old name."""
-    facts = [F.col(f"_metadata.{name}").cast("string") for name in ("file_path", "file_size", "file_modification_time")]
-    files = sorted(tuple(row) for df in dims for row in df.select(*facts).distinct().collect())
-    return hashlib.sha256(repr(files).encode()).hexdigest()
-
-
-def append_new_reports(spark: SparkSession, events_path: str, patients: DataFrame, drugs: DataFrame,
-                       silver_path: str, checkpoint: str, rules: Rules = DEFAULT_RULES,
-                       source: str = "json", max_files_per_trigger: int | None = None) -> None:
-    """Enrich report files not yet seen under ``events_path`` and append them to ``silver_path``."""
-    if source == "json":
-        stream = stream_json_folder(spark, events_path, "adverse_events", max_files_per_trigger)
-    else:
-        from vigilflow.schemas import ADVERSE_EVENTS
-        reader = spark.readStream.schema(ADVERSE_EVENTS)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = reader.parquet(events_path)
-    query = (enrich_events(stream, patients, drugs, rules).writeStream
-             .format("parquet").option("path", silver_path).option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).start())
-    query.awaitTermination()
+from vigilflow.plans.update import update
 
 
 def refresh(spark: SparkSession, raw_root: str, target_root: str, as_of: dt.date | str,
-            rules: Rules = DEFAULT_RULES) -> DataFrame:
+            rules: Rules = DEFAULT_RULES, on_stage: Callable[[str], None] | None = None) -> DataFrame:
     """Bring silver and gold up to date with the report files present now.
 
     Returns the row counts of the three inputs and four outputs, as the batch
-    job does.
+    job does. Without a new file nothing is written.
     """
-    raw = read_raw(spark, raw_root)
-    store = TableSet(spark, target_root)
-    fingerprint = dimension_fingerprint([raw["patients"], raw["drugs"]])
-    base = f"{store.root}/incremental/dimensions={fingerprint}"
-    silver_path, checkpoint = f"{base}/silver", f"{base}/checkpoint"
-    append_new_reports(spark, f"{raw_root.rstrip('/')}/adverse_events", raw["patients"],
-                                  raw["drugs"], silver_path, checkpoint, rules)
-    run_id = new_run_id()
-    silver = spark.read.parquet(silver_path)
-    counts = {"adverse_events": raw["adverse_events"].count(), "patients": raw["patients"].count(),
-              "drugs": raw["drugs"].count(), "enriched_events": silver.count()}
-    counts.update(write_gold(store, run_id, silver, as_of, rules))
-    store.commit(run_id, {"as_of": str(as_of), "counts": counts, "kind": "incremental",
-                          "locations": {"enriched_events": silver_path}})
-    keep_findings(store, run_id, counts["adverse_events"], as_of)
-    return counts_frame(spark, counts)
+    return update(spark, raw_root, target_root, as_of, rules=rules, on_stage=on_stage)

@@ -6,6 +6,10 @@ latest committed run, so they never see tables from different runs, and a run
 that stops before its commit leaves the previous set in place. Restarting
 simply starts a new run; nothing already published is rewritten or deleted.
 
+A table can also be stored in buckets. Its commit then lists the folders, of this
+run and earlier ones, whose buckets make up the table (``parts``), so a run writes
+only the buckets that it changes.
+
 Parquet appends of the commit log go through Spark's output committer, which
 makes each commit row appear atomically.
 """
@@ -16,6 +20,7 @@ import datetime as dt
 import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -66,6 +71,21 @@ class TableSet:
         writer.parquet(self.path(run_id, name))
         return self.spark.read.parquet(self.path(run_id, name))
 
+    def write_buckets(self, run_id: str, name: str, df: DataFrame) -> dict:
+        """Write rows into a folder for each value of their ``bucket`` column; return the part to list in a commit.
+
+        Small buckets share a task and large ones are split over several.
+        """
+        path = self.path(run_id, name)
+        df.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        present = self.spark.read.schema(df.schema).parquet(path).select("bucket").distinct().collect()
+        return {"folder": path, "buckets": sorted(r.bucket for r in present)}
+
+    def read_parts(self, parts: list[dict], schema: T.StructType, only: set[int] | None = None) -> DataFrame:
+        """The rows of all listed buckets, or of those in ``only``, without the bucket column."""
+        paths = [f"{part['folder']}/bucket={b}" for part in parts for b in part["buckets"] if only is None or b in only]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def commit(self, run_id: str, info: dict) -> None:
         row = [(run_id, dt.datetime.now(dt.timezone.utc), json.dumps(info, sort_keys=True, default=str))]
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
@@ -73,8 +93,10 @@ class TableSet:
     def _commit_row(self, run_id: str | None = None) -> T.Row | None:
         try:
             log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-        except Exception:  # no commit yet
-            return None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # no commit yet
         if run_id is not None:
             log = log.where(log.run_id == run_id)
         rows = log.orderBy(log.committed_at.desc(), log.run_id.desc()).limit(1).collect()
@@ -107,5 +129,14 @@ class TableSet:
         """The run that wrote published table ``name``; a later run may have taken it over as it was."""
         return self.info().get("writers", {}).get(name, self.current_run())
 
+    def parts(self, name: str, run_id: str | None = None) -> tuple[list[dict], T.StructType] | None:
+        """The parts and the schema of a table stored in buckets; None for a table with a folder of its own."""
+        row = self._commit_row(run_id)
+        info = json.loads(row.info) if row and row.info else {}
+        if name not in info.get("parts", {}):
+            return None
+        return info["parts"][name], T.StructType.fromJson(info["schemas"][name])
+
     def table(self, name: str, run_id: str | None = None) -> DataFrame:
-        return self.spark.read.parquet(self.location(name, run_id))
+        stored = self.parts(name, run_id)
+        return self.read_parts(*stored) if stored else self.spark.read.parquet(self.location(name, run_id))
