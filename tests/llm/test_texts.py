@@ -225,3 +225,12 @@ def test_rare_toxic_words_add_up_over_the_rounds(spark, monkeypatch):
     (_, _, clean), (_, toxic, _) = sorted(scores.collect())
     assert toxic > clean
 
+
+
+def test_ordinary_text_with_addresses_is_left_alone():
+    # Made-up sentences; none holds a real credential.
+    kinds = lambda text: [kind for kind, _, _ in credentials.find_spans(text)]
+    assert kinds("commit 0123456789abcdef0123 is described at https://example.org/docs") == ["hex"]
+    assert kinds("Token: yes, see https://example.org/help") == []
+    assert kinds("user: bob\npassword: hunter2\nhttps://db.example/x") == ["identifier", "secret", "endpoint"]
+    assert kinds("login: bob\npassword: swordfish\nhttps://db.example/x") == ["identifier", "secret", "endpoint"]

@@ -4,7 +4,9 @@ Some findings stand alone: a named assignment, a cloud access key id, a long
 hexadecimal run. Others are weak by themselves: a user name, a random-looking
 token, a named assignment of a short value, the address of a service. These are
 reported only where parts that complement each other lie in one scope: within
-``REACH`` characters of a secret part and not beyond a blank line.
+``REACH`` characters of a secret part and not beyond a blank line. A hexadecimal run
+is as often a checksum and links nothing; a short value that could be a word only
+counts beside a user name or key id.
 
 Positions are code points, ends exclusive. Null and empty texts hold no secrets.
 """
@@ -76,9 +78,9 @@ def linked_spans(text: str, base: list[Span]) -> list[Span]:
 
     secrets = [("secret", *m.span()) for m in _RANDOM_TOKEN.finditer(text) if _random_looking(m[0]) and free(m)]
     # What looks like a short value may be the beginning of an address.
-    secrets += [("secret", *m.span()) for m in _assignments(text)
-                if len(m[2]) < LONG_VALUE and not text.startswith("://", m.end()) and free(m)]
-    anchors = sorted([*secrets, *(s for s in base if s[0] != "access")], key=lambda s: s[1])
+    short = {("secret", *m.span()): m[2].rstrip(".-").isalpha() for m in _assignments(text)
+             if len(m[2]) < LONG_VALUE and not text.startswith("://", m.end()) and free(m)}
+    anchors = sorted([*secrets, *short, *(s for s in base if s[0] == "assign")], key=lambda s: s[1])
     if not anchors:
         return []
     others = [s for s in base if s[0] == "access"]
@@ -99,7 +101,7 @@ def linked_spans(text: str, base: list[Span]) -> list[Span]:
         high = min(anchor[2] + REACH, breaks[at] if at < len(breaks) else len(text))
         first = bisect_left(starts, low)
         last = bisect_left(starts, high, first)
-        if last > first:
+        if last > first and not (short.get(anchor) and all(s[0] == "endpoint" for s in others[first:last])):
             linked.add(anchor)
             linked.update(others[first:last])
     return sorted(linked.difference(base), key=lambda s: s[1])
