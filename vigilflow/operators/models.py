@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigilflow.functions.dates import lenient_month_start, month_of
+from vigilflow.functions.dates import lenient_month_start, month_of, utc_date
 from vigilflow.functions.text import normalise_term, symptom_set
 
 # Reports received before this instant train the fatal-outcome model; later ones are scored.
@@ -119,8 +119,11 @@ def event_volume_forecast(silver: DataFrame, horizon: int = 6) -> DataFrame:
     A least-squares line per class over all months since the first (gap
     months count 0), fitted from per-class sums in one aggregation, with an
     approximate 95% band from the residual spread. Forecasts are floored at 0.
+    An event month after the report's arrival is a mistyped date and left out.
     """
     m = lenient_month_start(F.col("event_date"))
+    if "received_at" in silver.columns:  # a day more, as it may be tomorrow already where the event happened
+        m = F.when(F.coalesce(m <= F.date_add(utc_date(F.col("received_at")), 1), F.lit(True)), m)
     per = (silver.select("drug_class", m.alias("m")).where(F.col("m").isNotNull())
            .groupBy("drug_class", "m").agg(F.count(F.lit(1)).alias("y")))
     last = per.select(F.max("m")).scalar()

@@ -122,19 +122,20 @@ DEDUP_BUCKETS_PER_PARTITION = 4
 _DAY_MICROS = 86_400_000_000
 DEDUP_STATE = T.StructType([
     T.StructField("keys", T.ArrayType(T.StringType())),
-    T.StructField("last_kept_us", T.ArrayType(T.LongType())),
+    T.StructField("kept_us", T.ArrayType(T.LongType())),
     T.StructField("newest_us", T.LongType()),
 ])
 
 
 def _dedup_bucket(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep or drop the reports of one hash bucket; state maps each report key to its last kept arrival."""
+    """Keep or drop the reports of one hash bucket; state holds the arrivals of kept reports with their keys."""
     window = DEDUP_WINDOW_DAYS * _DAY_MICROS
-    last: dict[str, int] = {}
+    kept: dict[str, list[int]] = {}
     newest = 0
     if state.exists:
         keys, times, newest = state.get
-        last = dict(zip(keys, times))
+        for k, t in zip(keys, times):
+            kept.setdefault(k, []).append(t)
     frames = [f for f in batches if not f.empty]
     if frames:
         pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
@@ -145,25 +146,25 @@ def _dedup_bucket(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         keep = []
         for i in order:
             k, t = report_keys[i], int(micros[i])
-            prev = last.get(k)
-            if prev is None or abs(t - prev) > window:
+            if not any(0 <= t - before <= window for before in kept.get(k, ())):
                 keep.append(i)
-                last[k] = t if prev is None else max(prev, t)
+                kept.setdefault(k, []).append(t)
         if keep:
             yield pdf.iloc[keep][EVENT_COLUMNS]
-    # Arrivals may come out of order by a window's length, so a key is kept for two of them.
-    live = {k: t for k, t in last.items() if t >= newest - 2 * window}
-    state.update((list(live.keys()), list(live.values()), newest))
+    # Arrivals may come out of order by a window's length, so a kept arrival is remembered for two of them.
+    live = [(k, t) for k, times in kept.items() for t in times if t >= newest - 2 * window]
+    state.update(([k for k, _ in live], [t for _, t in live], newest))
 
 
 def start_dedup(reports: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True,
                 buckets: int | None = None) -> StreamingQuery:
-    """Drop resubmissions of a report that arrive within 30 days of its last kept copy.
+    """Drop resubmissions of a report that arrive within 30 days after a kept copy.
 
     Reports with equal report fields (nulls equal) share a report key (the JSON
     text of the seven fields, exact). Keys are spread over a fixed number of
-    hash buckets; each bucket's state maps its live keys to the arrival of their
-    last kept copy, so one state call handles many reports. Entries are dropped
+    hash buckets; each bucket's state maps its live keys to the arrivals of their
+    kept copies, so one state call handles many reports. A late report is dropped
+    only for a copy that arrived before it. Entries are dropped
     two windows behind the newest arrival of their bucket; reports are never
     dropped for being late. ``buckets``
     defaults to a few per shuffle partition; it must stay fixed for the life of
