@@ -99,7 +99,7 @@ def _learn(state: Broadcast):
         for at in np.flatnonzero(met.reshape(-1, BLOCK).any(axis=1)):
             block = slice(at * BLOCK, (at + 1) * BLOCK)
             yield pd.DataFrame({"block": [at], "met": [np.packbits(met[block]).tobytes()],
-                                "state": [np.stack([z[block], n[block]]).astype(np.float32).tobytes()]})
+                                "state": [_packed(np.stack([z[block], n[block]]), met[block])]})
 
     return learned
 
@@ -108,13 +108,24 @@ def _met(packed: bytes) -> np.ndarray:
     return np.unpackbits(np.frombuffer(packed, np.uint8)).astype(bool)
 
 
+def _packed(state: np.ndarray, met: np.ndarray) -> bytes:
+    """The state of the places that were met, and of no others."""
+    return state[:, met].astype(np.float32).tobytes()
+
+
+def _unpacked(state: bytes) -> np.ndarray:
+    return np.frombuffer(state, np.float32).reshape(2, -1)
+
+
 def _averaged(shards: pd.DataFrame) -> pd.DataFrame:
     """A block's state, averaged at each place over the shards that met it: ``SHARDS`` rows at most."""
     met = np.stack([_met(m) for m in shards["met"]])
-    states = np.stack([np.frombuffer(s, np.float32).reshape(2, -1) for s in shards["state"]])
-    mean = (states * met[:, None]).sum(axis=0) / np.maximum(met.sum(axis=0), 1)
+    mean = np.zeros((2, BLOCK))
+    for places, state in zip(met, shards["state"], strict=True):
+        mean[:, places] += _unpacked(state)
+    mean /= np.maximum(met.sum(axis=0), 1)
     return pd.DataFrame({"block": shards["block"][:1], "met": [np.packbits(met.any(axis=0)).tobytes()],
-                         "state": [mean.astype(np.float32).tobytes()]})
+                         "state": [_packed(mean, met.any(axis=0))]})
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -146,7 +157,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
         state = state.copy()
         for row in learned.toLocalIterator():
             met, at = _met(row["met"]), row["block"] * BLOCK
-            state[:, at:at + BLOCK][:, met] = np.frombuffer(row["state"], np.float32).reshape(2, -1)[:, met]
+            state[:, at:at + BLOCK][:, met] = _unpacked(row["state"])
         shared.unpersist()
     weights = _weights(*state)
     return {int(p): float(weights[p]) for p in np.flatnonzero(weights)}
