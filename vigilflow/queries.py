@@ -26,6 +26,7 @@ from vigilflow.operators import (
     models,
     profiles,
     quality,
+    reviews,
     silver,
     submissions,
     timeline,
@@ -436,3 +437,15 @@ def disproportionality_onset(spark: SparkSession, root: str) -> DataFrame:
 
 def adjusted_death_odds(spark: SparkSession, root: str) -> DataFrame:
     return models.adjusted_death_odds(_silver(Inputs(spark, root)))
+
+
+def periodic_safety_report(spark: SparkSession, root: str) -> DataFrame:
+    """The report on the second half of 2024."""
+    return reviews.periodic_safety_report(_silver(Inputs(spark, root)), "2024-07-01", "2024-12-31")
+
+
+def scoring_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What changes if heart attacks, fatal outcomes and opioids score and bleeding counts less."""
+    inp = Inputs(spark, root)
+    proposed = reviews.with_weights(symptoms={"heart attack": 10, "bleeding": 4}, outcomes={"fatal": 20}, drug_classes={"opioid": 4})
+    return reviews.scoring_change_impact(inp.adverse_events, inp.patients, inp.drugs, proposed)

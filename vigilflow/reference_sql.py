@@ -983,6 +983,48 @@ _MORE.update({
 })
 
 
+PERIODIC_SAFETY_REPORT_SQL = with_silver(f"""
+, terms AS (
+  SELECT drug_id, fda_reportable AS serious, day >= DATE '2024-07-01' AS recent,
+         unnest(CASE WHEN len(s) > 0 THEN s ELSE [NULL] END) AS term
+  FROM (SELECT *, CAST(timezone('UTC', received_at) AS DATE) AS day, {SYMPTOM_SET} AS s FROM silver)
+  WHERE day <= DATE '2024-12-31')
+SELECT drug_id, term, count(*) FILTER (WHERE serious AND recent) AS serious_period,
+       count(*) FILTER (WHERE NOT serious AND recent) AS other_period,
+       count(*) FILTER (WHERE serious) AS serious_total, count(*) FILTER (WHERE NOT serious) AS other_total,
+       min(recent) AS new_in_period
+FROM terms GROUP BY drug_id, term
+""")
+
+# Silver knows the present total; the proposal adds its difference to it.
+SCORING_CHANGE_IMPACT_SQL = with_silver("""
+, changed AS (
+  SELECT *, total_score + CAST(coalesce(list_sum(list_transform(string_split(symptoms, ','), lambda x:
+           CASE lower(trim(x, {WS})) WHEN 'heart attack' THEN 10 WHEN 'bleeding' THEN -2 ELSE 0 END)), 0) AS INTEGER)
+         + CASE WHEN lower(trim(outcome, {WS})) = 'fatal' THEN 20 ELSE 0 END
+         + CASE WHEN lower(drug_class) = 'opioid' THEN 4 ELSE 0 END AS new_score
+  FROM silver),
+rated AS (
+  SELECT *, CASE WHEN total_score >= 30 THEN 3 WHEN total_score >= 20 THEN 2 WHEN total_score >= 10 THEN 1 ELSE 0 END AS old_tier,
+         CASE WHEN new_score >= 30 THEN 3 WHEN new_score >= 20 THEN 2 WHEN new_score >= 10 THEN 1 ELSE 0 END AS new_tier,
+         coalesce(lower(severity) IN ('life-threatening', 'severe'), false)
+           OR coalesce(lower(outcome) IN ('death', 'hospitalized'), false) OR new_score >= 20 AS new_flag
+  FROM changed)
+SELECT drug_id, count(*) AS events, count(*) FILTER (WHERE new_score <> total_score) AS rescored,
+       count(*) FILTER (WHERE new_tier > old_tier) AS tier_raised, count(*) FILTER (WHERE new_tier < old_tier) AS tier_lowered,
+       count(*) FILTER (WHERE new_flag AND NOT fda_reportable) AS flag_gained,
+       count(*) FILTER (WHERE fda_reportable AND NOT new_flag) AS flag_lost,
+       CASE WHEN count(*) FILTER (WHERE outcome = 'death') > 0 THEN 'STRONG' WHEN count(*) FILTER (WHERE old_tier >= 2) >= 2
+            THEN 'MODERATE' WHEN count(*) >= 2 THEN 'WEAK' ELSE 'MINIMAL' END AS signal_before,
+       CASE WHEN count(*) FILTER (WHERE outcome = 'death') > 0 THEN 'STRONG' WHEN count(*) FILTER (WHERE new_tier >= 2) >= 2
+            THEN 'MODERATE' WHEN count(*) >= 2 THEN 'WEAK' ELSE 'MINIMAL' END AS signal_after
+FROM rated GROUP BY drug_id HAVING rescored > 0
+""")
+
+_MORE["periodic_safety_report"] = PERIODIC_SAFETY_REPORT_SQL
+_MORE["scoring_change_impact"] = SCORING_CHANGE_IMPACT_SQL
+
+
 def all_queries() -> dict[str, str]:
     """Query name to reference SQL, for every query whose result SQL states exactly."""
     return {
