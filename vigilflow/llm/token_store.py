@@ -14,6 +14,7 @@ Documents without an id come first; rows with equal ids lie side by side.
 from __future__ import annotations
 
 import re
+import string
 import unicodedata
 from array import array
 from collections.abc import Iterator
@@ -35,7 +36,8 @@ PAGE_BYTES = 256 * 2**10
 #: Documents encoded between two output batches.
 BATCH = 1000
 
-_PUNCTUATION = ".,;:!?"
+#: Marks that are tokenized apart from letters before them; an apostrophe may begin a token such as "'s".
+_PUNCTUATION = string.punctuation.replace("'", "")
 #: Characters at which Python splits words although they are not white space to tokenizers.
 _CONTROL_SPACE = re.compile("[\x1c-\x1f]")
 
@@ -52,13 +54,14 @@ class WordEncoder:
         self.words = Memo(self._word, limit=500_000)
 
     def _word(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha() and word.islower():  # one piece already: only merges are left
+            return array("i", [token.id for token in self.merge(word)]).tobytes()
         core = word.rstrip(_PUNCTUATION)
         if core.isalpha() and "Σ" not in core:  # its lower case depends on what follows
             if core != word:  # letters and the marks after them are tokenized apart
                 return self.words[core.lower()] + self.words[word[len(core):]]
-            if word == word.lower() and unicodedata.is_normalized("NFC", word):  # one piece already: only merges are left
-                spelled = word if word.isascii() else self.spell(word)[0][0]
-                return array("i", [token.id for token in self.merge(spelled)]).tobytes()
+            if word == word.lower() and unicodedata.is_normalized("NFC", word):
+                return array("i", [token.id for token in self.merge(self.spell(word)[0][0])]).tobytes()
         return array("i", self.encode_all([word], add_special_tokens=False)[0].ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
