@@ -42,8 +42,8 @@ def withdraw_files(spark: SparkSession, target_root: str, files: DataFrame, as_o
 
     found = None
     for name in sources:
-        held = (version.read(name).join(names, "source_file", "left_semi")
-                .select("source_file", bucket_of(buckets).alias("bucket")).distinct())
+        held = (version.read(name).select("source_file", bucket_of(buckets).alias("bucket")).distinct()
+                .join(names, "source_file", "left_semi"))
         found = held if found is None else found.union(held)
     found.write.parquet(store.path(run_id, "withdrawn_places"))  # one row per file and bucket, read twice
     found = spark.read.schema(found.schema).parquet(store.path(run_id, "withdrawn_places"))
@@ -54,11 +54,14 @@ def withdraw_files(spark: SparkSession, target_root: str, files: DataFrame, as_o
             F.col("deaths_before").alias("deaths_after"), "signal_before", F.col("signal_before").alias("signal_after"),
             F.lit(False).alias("cleared"))
 
-    version.put("withdrawn_files", found.select("source_file").distinct().withColumn("bucket", F.lit(0)))
+    gone = found.select("source_file").distinct()
+    version.put("withdrawn_files", gone.withColumn("bucket", F.lit(0)))
     for name in [*sources, "enriched_events"]:
-        left = version.read(name, touched).join(names, "source_file", "left_anti")
-        columns = version.read(name, set()).columns
-        version.put(name, left.select(*columns, bucket_of(buckets).alias("bucket")), replaced=touched)
+        def left(group: set[int], name: str = name) -> DataFrame:
+            stored = version.read(name, group)
+            return stored.join(gone, "source_file", "left_anti").select(stored.columns)
+
+        version.put_in_place(name, left, touched, buckets, replaced=touched)
     if on_stage:
         on_stage("enriched_events")
 
