@@ -36,3 +36,10 @@ def test_death_model_beats_chance_on_later_arrivals(spark, small_tables):
         scored.withColumn("label", F.col("died").cast("double")))
     assert auc >= 0.70
     assert scored.where((F.col("p_death") < 0) | (F.col("p_death") > 1)).count() == 0
+
+
+def test_death_model_reads_stored_intake_without_a_join(spark, tiny_tables, scratch):
+    silver = queries.enriched_events(spark, tiny_tables)
+    stored = models.store_intake(silver, f"{scratch}/intake")
+    assert stored.count() == silver.count()
+    assert "Join" not in models.outcome_features(stored)._jdf.queryExecution().executedPlan().toString()

@@ -30,6 +30,16 @@ def _flag(c: str) -> Column:
     return F.when(F.col(c), 1.0).when(~F.col(c), 0.0).otherwise(0.5)
 
 
+INTAKE_COLUMNS = ["patient_id", "drug_id", "received_at", "source_file", "outcome", "symptoms", "severity", "gender", "drug_class",
+                  "reported_by", "age", "has_diabetes", "has_hypertension", "has_kidney_disease", "black_box_warning"]
+
+
+def store_intake(silver: DataFrame, path: str) -> DataFrame:
+    """Write what the outcome model reads of silver, so that its many passes don't join the reports again."""
+    silver.select(*INTAKE_COLUMNS).write.option("compression", "zstd").parquet(path)
+    return silver.sparkSession.read.parquet(path)
+
+
 def outcome_features(silver: DataFrame) -> DataFrame:
     """Intake facts usable to predict a fatal outcome; never the outcome or scores computed from it."""
     return silver.select(
@@ -53,7 +63,7 @@ PROFILE_BUCKETS = 512
 
 
 def death_model_pipeline(seed: int = 42) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_i" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL],
                             handleInvalid="keep")
     terms = HashingTF(inputCol="terms", outputCol="terms_v", binary=True, numFeatures=TERM_BUCKETS)
@@ -63,7 +73,7 @@ def death_model_pipeline(seed: int = 42) -> Pipeline:
         outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0,
                             maxIter=50, standardization=True)
-    return Pipeline(stages=[*indexers, encoder, terms, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, terms, assembler, lr])
 
 
 def train_death_model(silver: DataFrame, model_path: str, split: dt.datetime = MODEL_SPLIT,

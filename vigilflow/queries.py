@@ -370,8 +370,8 @@ def report_field_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 def death_outcome_model(spark: SparkSession, root: str) -> DataFrame:
     """Train on arrivals before the split and store the model, then score later arrivals with it."""
-    s = _silver(Inputs(spark, root))
     path = scratch_folder(spark, "death-model")
+    s = models.store_intake(_silver(Inputs(spark, root)), scratch_folder(spark, "death-model-intake"))
     models.train_death_model(s, path)
     return models.score_death_model(s, path)
 
