@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vigilflow.operators import cdc
 from vigilflow.plans import dimensions
-from vigilflow.schemas import DRUG_COLUMNS, DRUG_UPDATES, DRUGS
+from vigilflow.schemas import ADVERSE_EVENTS, DRUG_COLUMNS, DRUG_UPDATES, DRUGS, PATIENT_COLUMNS, PATIENT_UPDATES, PATIENTS
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -115,3 +115,20 @@ def test_an_empty_feed_still_stores_the_snapshot_without_copies(spark, scratch):
     dimensions.merge_dimension(spark, f"{scratch}/drugs", none, "drug_id", DRUG_COLUMNS, snapshot=snap)
     stored = dimensions.merge_dimension(spark, f"{scratch}/drugs", none, "drug_id", DRUG_COLUMNS)
     assert _rows(stored) == _rows(snap.distinct())
+
+
+def test_a_merge_rewrites_only_buckets_with_changed_records(spark, scratch):
+    reports = spark.createDataFrame([(p, 1, "2024-01-02", "fever", None, None, None, None, "f") for p in range(40)], ADVERSE_EVENTS)
+    people = spark.createDataFrame([(p, 30, "F", 60.0, False, False, False) for p in range(40)], PATIENTS)
+    change = {"op": "U", "changed_at": T0, "patient_id": 7, "age": 80}
+    feed = lambda *seqs: spark.createDataFrame([{"change_seq": n, **change} for n in seqs], PATIENT_UPDATES)
+    none = spark.createDataFrame([], DRUG_UPDATES)
+    merge = lambda *seqs: dimensions.merge_silver_changes(
+        spark, scratch, None, reports, people, spark.createDataFrame(SNAPSHOT, DRUGS), feed(*seqs), none, PATIENT_COLUMNS, DRUG_COLUMNS)
+    assert merge(1).count() == 40
+    store = dimensions.TableSet(spark, scratch)
+    before = {part["folder"] for part in store.parts("silver")[0]}
+    merged = merge(1, 2)
+    written = [part for part in store.parts("silver")[0] if part["folder"] not in before]
+    assert [len(part["buckets"]) for part in written] == [1]
+    assert sorted(r.patient_id for r in merged.where("age = 80").collect()) == [7] and merged.count() == 40

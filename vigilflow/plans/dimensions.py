@@ -19,7 +19,9 @@ from vigilflow.operators.cdc import (
     merge_silver,
     touched_keys,
 )
+from vigilflow.operators.silver import enrich_events
 from vigilflow.plans.store import TableSet, new_run_id
+from vigilflow.plans.update import BUCKETS, Version, bucket_of, buckets_in, patient_bucket
 
 
 def _pending(changes: DataFrame, last_seq: int | None) -> DataFrame:
@@ -88,38 +90,72 @@ def merge_history(spark: SparkSession, store_root: str, changes: DataFrame, key:
     return store.table("history")
 
 
-def merge_silver_changes(spark: SparkSession, store_root: str, silver: DataFrame, events: DataFrame,
+def store_silver(spark: SparkSession, store_root: str, silver: DataFrame | None, events: DataFrame, patients: DataFrame,
+                 drugs: DataFrame, buckets: int = BUCKETS) -> None:
+    """Store reports, records and silver in buckets of patients, so that a merge finds what belongs together in one place.
+
+    Without ``silver`` it is built from the stored tables, bucket by bucket.
+    """
+    store, run_id = TableSet(spark, store_root), new_run_id()
+    version = Version(store, {}, run_id)
+    version.put("reports", events.withColumn("bucket", bucket_of(buckets)), gather=False)
+    version.put("patients", patients.withColumn("bucket", patient_bucket(buckets)))
+    version.put("drugs", drugs.withColumn("bucket", F.lit(0)))
+    if silver is None:
+        version.put_in_place("silver", lambda group: enrich_events(
+            version.read("reports", group), version.read("patients", group), F.broadcast(version.read("drugs"))),
+            set(range(buckets)), buckets, replaced=set())
+    else:
+        version.put("silver", silver.withColumn("bucket", bucket_of(buckets)), gather=False)
+    store.commit(run_id, {"parts": version.parts, "schemas": version.schemas, "buckets": buckets})
+
+
+def merge_silver_changes(spark: SparkSession, store_root: str, silver: DataFrame | None, events: DataFrame,
                          patients: DataFrame, drugs: DataFrame, patient_changes: DataFrame,
                          drug_changes: DataFrame, patient_columns: list[str],
                          drug_columns: list[str]) -> DataFrame:
     """Bring a stored silver table up to date after dimension changes, by merging.
 
-    ``silver`` seeds the store on first use, together with the dimension
-    snapshots. Changes above each feed's last applied change_seq are merged into
-    the stored dimensions, and only silver rows of touched patients or drugs are
-    rebuilt. Without new changes nothing is written. Returns the stored silver table.
+    ``silver`` (None: built from the other three) seeds the store on first use,
+    together with the reports and the dimension snapshots. Changes above each feed's
+    last applied change_seq are merged into the stored dimensions, and only silver
+    rows of touched patients or drugs are rebuilt, in the buckets that hold any.
+    Without new changes nothing is written. Returns the stored silver table.
     """
     store = TableSet(spark, store_root)
     if store.current_run() is None:
-        current_silver, cur_p, cur_d = silver, patients.select(*patient_columns), drugs.select(*drug_columns)
-        last_p = last_d = None
-    else:
-        info = store.info()
-        current_silver, cur_p, cur_d = store.table("silver"), store.table("patients"), store.table("drugs")
-        last_p, last_d = info.get("last_patient_seq"), info.get("last_drug_seq")
+        store_silver(spark, store_root, silver, events, patients.select(*patient_columns), drugs.select(*drug_columns))
+    info, run_id = store.info(), new_run_id()
+    version, buckets = Version(store, info, run_id), info["buckets"]
+    merged_before = "last_patient_seq" in info
+    last_p, last_d = info.get("last_patient_seq"), info.get("last_drug_seq")
     pend_p, pend_d = _pending(patient_changes, last_p), _pending(drug_changes, last_d)
     top_p, top_d = _max_seq(pend_p), _max_seq(pend_d)
-    if top_p is None and top_d is None and store.current_run() is not None:
-        return current_silver
+    if top_p is None and top_d is None and merged_before:
+        return store.table("silver")
+    cur_p, cur_d = version.read("patients"), version.read("drugs")
     touched_p, touched_d = touched_keys(pend_p, "patient_id"), touched_keys(pend_d, "drug_id")
     if last_p is None:
         touched_p = touched_p.unionByName(copied_keys(cur_p, "patient_id"))
     if last_d is None:
         touched_d = touched_d.unionByName(copied_keys(cur_d, "drug_id"))
-    run_id = new_run_id()
-    new_p = store.write(run_id, "patients", apply_change_feed(cur_p, pend_p, "patient_id", patient_columns))
-    new_d = store.write(run_id, "drugs", apply_change_feed(cur_d, pend_d, "drug_id", drug_columns))
-    store.write(run_id, "silver", merge_silver(current_silver, events, new_p, new_d, touched_p, touched_d))
-    store.commit(run_id, {"last_patient_seq": top_p if top_p is not None else last_p,
+    version.put("touched_patients", touched_p.distinct().withColumn("bucket", patient_bucket(buckets)), replaced=None)
+    version.put("touched_drugs", touched_d.distinct().withColumn("bucket", F.lit(0)), replaced=None)
+    touched_d = F.broadcast(version.read("touched_drugs"))
+    changed = {b for part in version.parts["touched_patients"] for b in part["buckets"]}
+    current_p = apply_change_feed(version.read("patients", changed), pend_p, "patient_id", patient_columns)
+    version.put("patients", current_p.withColumn("bucket", patient_bucket(buckets)), replaced=changed)
+    version.put("drugs", apply_change_feed(cur_d, pend_d, "drug_id", drug_columns).withColumn("bucket", F.lit(0)), replaced=None)
+    rebuilt = changed | buckets_in(version.read("reports").join(touched_d, "drug_id", "left_semi")
+                                   .select(bucket_of(buckets).alias("bucket")))
+
+    def merged(group: set[int]) -> DataFrame:
+        return merge_silver(version.read("silver", group), version.read("reports", group), version.read("patients", group),
+                            F.broadcast(version.read("drugs")), version.read("touched_patients", group), touched_d)
+
+    if rebuilt:
+        version.put_in_place("silver", merged, rebuilt, buckets, replaced=rebuilt)
+    store.commit(run_id, {"parts": version.parts, "schemas": version.schemas, "buckets": buckets,
+                          "last_patient_seq": top_p if top_p is not None else last_p,
                           "last_drug_seq": top_d if top_d is not None else last_d})
     return store.table("silver")

@@ -274,7 +274,7 @@ def cdc_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def silver_upsert_from_changes(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     return dimensions.merge_silver_changes(
-        spark, scratch_folder(spark, "silver-merge"), _silver(inp), inp.adverse_events, inp.patients,
+        spark, scratch_folder(spark, "silver-merge"), None, inp.adverse_events, inp.patients,
         inp.drugs, inp.patient_updates, inp.drug_updates, PATIENT_COLUMNS, DRUG_COLUMNS)
 
 
