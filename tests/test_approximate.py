@@ -73,3 +73,12 @@ def test_stratified_sample_fractions_and_reproducibility(spark, small_tables):
     again = approximate.stratified_event_sample(silver, seed=7)
     assert sorted(map(tuple, sample.select("patient_id", "received_at").collect()), key=repr) == \
         sorted(map(tuple, again.select("patient_id", "received_at").collect()), key=repr)
+
+
+def test_sampling_moves_reports_only_for_the_patients(spark, tiny_tables):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = queries.stratified_event_sample(spark, tiny_tables)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("SortMergeJoin") == 1 and plan.count("BroadcastHashJoin") == 1

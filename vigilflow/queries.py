@@ -349,7 +349,9 @@ def heavy_hitter_symptoms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stratified_event_sample(spark: SparkSession, root: str) -> DataFrame:
-    return approximate.stratified_event_sample(_silver(Inputs(spark, root)))
+    inp = Inputs(spark, root)
+    # The reports move once, for the patients: a drug catalogue fits into every executor.
+    return approximate.stratified_event_sample(silver.enrich_events(inp.adverse_events, inp.patients, F.broadcast(inp.drugs)))
 
 
 # Report intake ----------------------------------------------------------------------
