@@ -80,3 +80,14 @@ def test_weekly_spike_on_a_constructed_series(spark):
     df = spark.createDataFrame(rows, "drug_id bigint, event_date string")
     got = [(r.week_start, r.events) for r in timeline.weekly_spike_detection(df).collect()]
     assert got == [(monday + dt.timedelta(weeks=12), 12)]
+
+
+def test_report_clusters_take_one_report_scan_and_no_join(spark):
+    day = lambda n: f"2024-01-{n:02d}"
+    rows = [(1, 1, day(1), "death"), (1, 1, day(4), None), (1, 1, day(7), "death"), (1, 1, day(11), "mild"),
+            (1, 2, day(1), None), (1, 2, day(1), None), (2, 1, day(1), "mild"), (2, 1, day(1), "death"), (3, 1, day(1), "mild")]
+    events = spark.createDataFrame(rows, "patient_id long, drug_id long, event_date string, outcome string")
+    found = timeline.duplicate_report_clusters(events)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.patient_id, r.drug_id, r.first_date.day, r.last_date.day, r.reports, r.distinct_outcomes)
+                  for r in found.collect()) == [(1, 1, 1, 7, 3, 1), (1, 2, 1, 1, 2, 0), (2, 1, 1, 1, 2, 2)]

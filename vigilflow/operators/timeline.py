@@ -152,28 +152,28 @@ def critical_cluster_alerts(silver: DataFrame, window_days: int = 7, threshold:
 def duplicate_report_clusters(events: DataFrame, max_gap_days: int = 3) -> DataFrame:
     """Clusters of reports on one patient and drug whose event dates chain within ``max_gap_days``.
 
-    Reports are first counted per (patient, drug, date): the number of distinct
-    dates bounds each window partition whatever the number of copies.
+    Reports are first counted per (patient, drug, date, outcome): the number of these
+    bounds each window partition whatever the number of copies. What follows stays
+    within a patient and drug, so no row moves again.
     """
     d = deadline_base_date(F.col("event_date"))
-    base = (events.where(F.col("patient_id").isNotNull() & F.col("drug_id").isNotNull())
-            .select("patient_id", "drug_id", d.alias("d"), "outcome").where(F.col("d").isNotNull()))
     keys = ["patient_id", "drug_id"]
-    days = base.groupBy(*keys, "d").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy(*keys).orderBy("d")
+    days = (events.where(F.col("patient_id").isNotNull() & F.col("drug_id").isNotNull())
+            .select(*keys, d.alias("d"), "outcome").where(F.col("d").isNotNull())
+            .groupBy(*keys, "d", "outcome").agg(F.count(F.lit(1)).alias("n")))
+    w = Window.partitionBy(*keys).orderBy("d", "outcome")
     gap = F.datediff(F.col("d"), F.lag("d").over(w))
     starts = days.withColumn("new", F.when(gap.isNull() | (gap > max_gap_days), 1).otherwise(0))
     labelled = starts.withColumn("cluster", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    clusters = (labelled.groupBy(*keys, "cluster")
-                .agg(F.min("d").alias("first_date"), F.max("d").alias("last_date"),
-                     F.sum("n").cast("bigint").alias("reports"))
-                .where(F.col("reports") >= 2))
-    outcomes = (base.where(F.col("outcome").isNotNull()).select(*keys, "d", "outcome").distinct()
-                .join(labelled.select(*keys, "d", "cluster"), [*keys, "d"])
-                .groupBy(*keys, "cluster").agg(F.count_distinct("outcome").alias("distinct_outcomes")))
-    return (clusters.join(outcomes, [*keys, "cluster"], "left")
-            .select(*keys, "first_date", "last_date", "reports",
-                    F.coalesce(F.col("distinct_outcomes"), F.lit(0)).alias("distinct_outcomes")))
+    # Most reports stand alone; they need not be grouped.
+    near_next = F.datediff(F.lead("d").over(w), F.col("d")) <= max_gap_days
+    several = labelled.withColumn("near_next", near_next).where("n > 1 OR new = 0 OR near_next")
+    per_outcome = several.groupBy(*keys, "cluster", "outcome").agg(
+        F.min("d").alias("first_date"), F.max("d").alias("last_date"), F.sum("n").alias("n"))
+    return (per_outcome.groupBy(*keys, "cluster")
+            .agg(F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
+                 F.sum("n").cast("bigint").alias("reports"), F.count("outcome").alias("distinct_outcomes"))
+            .where(F.col("reports") >= 2).drop("cluster"))
 
 
 def daily_intake_counts(events: DataFrame, silver: DataFrame) -> DataFrame:
