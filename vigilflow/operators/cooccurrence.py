@@ -37,14 +37,22 @@ def symptom_cooccurrence(events: DataFrame) -> DataFrame:
         "term_a", "term_b", "events", "term_a_events", "term_b_events")
 
 
+#: Reports whose drug pairs one task makes and counts.
+REPORTS_PER_TASK = 200_000
+
+
 def polypharmacy_pairs(events: DataFrame, min_patients: int = 3, drugs_at_once: int = 256) -> DataFrame:
     """Drug pairs reported for at least ``min_patients`` common patients, with those of them that had
     a fatal report for either drug.
 
     Drugs with fewer patients cannot be in such a pair and go first. A patient
     with more than about ``drugs_at_once`` drugs is cut into chunks of them, and
-    chunks are paired with chunks, each two under a join key of their own.
+    chunks are paired with chunks, each two under a join key of their own. The
+    number of tasks follows that of the reports, which are counted first, so that
+    the pairs of one task fit into its memory.
     """
+    tasks = events.count() // REPORTS_PER_TASK + 1
+    keys = ["patient_id", "x", "y"]
     rows = events.where(F.col("patient_id").isNotNull() & F.col("drug_id").isNotNull())
     taken = rows.groupBy("patient_id", "drug_id").agg(
         F.max(F.coalesce(F.col("outcome") == "death", F.lit(False))).alias("fatal"))
@@ -56,9 +64,9 @@ def polypharmacy_pairs(events: DataFrame, min_patients: int = 3, drugs_at_once:
                .withColumn("chunk", F.pmod(F.xxhash64("drug_id"), F.col("chunks")).cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))))
     one = chunked.select("patient_id", F.col("chunk").alias("x"), F.col("other").alias("y"),
-                         F.col("drug_id").alias("drug_a"), F.col("fatal").alias("fatal_a"))
+                         F.col("drug_id").alias("drug_a"), F.col("fatal").alias("fatal_a")).repartition(tasks, *keys)
     two = chunked.select("patient_id", F.col("other").alias("x"), F.col("chunk").alias("y"),
-                         F.col("drug_id").alias("drug_b"), F.col("fatal").alias("fatal_b"))
-    return (one.join(two, ["patient_id", "x", "y"]).where("drug_a < drug_b").groupBy("drug_a", "drug_b")
+                         F.col("drug_id").alias("drug_b"), F.col("fatal").alias("fatal_b")).repartition(tasks, *keys)
+    return (one.join(two, keys).where("drug_a < drug_b").groupBy("drug_a", "drug_b")
             .agg(F.count("*").alias("patients"), F.count_if(F.col("fatal_a") | F.col("fatal_b")).alias("death_patients"))
             .where(F.col("patients") >= min_patients))
