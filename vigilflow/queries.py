@@ -47,8 +47,13 @@ def _silver(inp: Inputs) -> DataFrame:
     return silver.enrich_events(inp.adverse_events, inp.patients, inp.drugs)
 
 
+def _silver_moved_once(inp: Inputs) -> DataFrame:
+    """Silver whose reports move only for the patients: a drug catalogue fits into every executor."""
+    return silver.enrich_events(inp.adverse_events, inp.patients, F.broadcast(inp.drugs))
+
+
 def _signals(inp: Inputs) -> DataFrame:
-    return gold.safety_signals(_silver(inp))
+    return gold.safety_signals(_silver_moved_once(inp))
 
 
 def _reportable(inp: Inputs, sort: bool = True) -> DataFrame:
@@ -202,7 +207,7 @@ def reporting_lag_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def signals_as_of(spark: SparkSession, root: str) -> DataFrame:
     cutoff = F.timestamp_seconds(F.lit(SIGNALS_CUTOFF_EPOCH))
-    return profiles.signals_as_of(_silver(Inputs(spark, root)), cutoff)
+    return profiles.signals_as_of(_silver_moved_once(Inputs(spark, root)), cutoff)
 
 
 def manufacturer_signal_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -349,9 +354,7 @@ def heavy_hitter_symptoms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stratified_event_sample(spark: SparkSession, root: str) -> DataFrame:
-    inp = Inputs(spark, root)
-    # The reports move once, for the patients: a drug catalogue fits into every executor.
-    return approximate.stratified_event_sample(silver.enrich_events(inp.adverse_events, inp.patients, F.broadcast(inp.drugs)))
+    return approximate.stratified_event_sample(_silver_moved_once(Inputs(spark, root)))
 
 
 # Report intake ----------------------------------------------------------------------
