@@ -428,7 +428,7 @@ def point_in_time_scores(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     return silver.point_in_time_scores(
         inp.adverse_events, cdc.states_over_time(inp.patients, inp.patient_updates, "patient_id", PATIENT_COLUMNS),
-        cdc.states_over_time(inp.drugs, inp.drug_updates, "drug_id", DRUG_COLUMNS))
+        F.broadcast(cdc.states_over_time(inp.drugs, inp.drug_updates, "drug_id", DRUG_COLUMNS)))
 
 
 def boxed_warning_effect(spark: SparkSession, root: str) -> DataFrame:
