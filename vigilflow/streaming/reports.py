@@ -55,7 +55,12 @@ def _trigger(writer, once: bool):
 def start_enrichment(reports: DataFrame, patients: DataFrame, drugs: DataFrame, silver_path: str,
                      checkpoint: str, rules: Rules = DEFAULT_RULES, available_now: bool = True) -> StreamingQuery:
     """Enrich arriving reports against fixed patient and drug tables and append them to silver."""
-    enriched = enrich_events(reports, patients, drugs, rules)
+def enrich_arrivals(reports: DataFrame, patients: DataFrame, drugs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Silver rows of arriving reports; the drug catalogue is sent to them, so that only the patient join moves reports."""
+    return enrich_events(reports, patients, F.broadcast(drugs), rules)
+
+
+    enriched = enrich_arrivals(reports, patients, drugs, rules)
     writer = (enriched.writeStream.format("parquet").option("path", silver_path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _trigger(writer, available_now).start()
