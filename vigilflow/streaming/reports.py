@@ -66,9 +66,11 @@ def enrich_arrivals(reports: DataFrame, patients: DataFrame, drugs: DataFrame, r
     return _trigger(writer, available_now).start()
 
 
-def _snapshot_writer(root: str):
+def _snapshot_writer(root: str, key: str | None = None):
+    """Write each batch into a folder of its own, without rows that lack ``key``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/{BATCH}={batch_id}")
+        rows = batch if key is None else batch.where(F.col(key).isNotNull())
+        rows.write.mode("overwrite").parquet(f"{root}/{BATCH}={batch_id}")
     return write
 
 
@@ -200,13 +202,13 @@ def start_lateness_counts(reports: DataFrame, sink_root: str, checkpoint: str, l
     m = lenient_month_start(F.col("event_date"))
     closes = F.unix_date(F.add_months(m, lateness_months)).cast("bigint") * F.lit(_DAY_MICROS)
     rows = reports.select(month_of(m).alias("year_month"),
-                          (F.unix_micros("received_at") < closes).alias("on_time")).where(
-        F.col("year_month").isNotNull())
+                          (F.unix_micros("received_at") < closes).alias("on_time"))
+    Reports without a month are counted too, so that each date is read once, but not published.
     counts = rows.groupBy("year_month").agg(
         F.count_if(F.col("on_time")).alias("on_time_events"),
         F.count_if(~F.col("on_time")).alias("late_events"))
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(_snapshot_writer(sink_root)))
+              .foreachBatch(_snapshot_writer(sink_root, "year_month")))
     return _trigger(writer, available_now).start()
 
 
