@@ -82,3 +82,38 @@ def test_live_drug_signals_equal_batch_signals(spark, scratch):
     expected = gold.safety_signals(silver.enrich_events(spark.read.parquet(folder), patients, drugs)).collect()
     assert [tuple(r) for r in live] == [tuple(r) for r in expected]
     assert live[0].unique_patients_affected == 2 and live[0].deaths == 1
+
+
+def test_arrivals_are_moved_for_their_patients_only(spark, capsys):
+    reports = spark.createDataFrame(ARRIVALS[0], ADVERSE_EVENTS)
+    patients, drugs = spark.createDataFrame(PATIENTS_ROWS, PATIENTS), spark.createDataFrame(DRUGS_ROWS, DRUGS)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        st.enrich_arrivals(reports, patients, drugs).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 1 and plan.count("BroadcastHashJoin") == 1
+
+
+def test_state_of_a_drug_has_few_keys_however_many_patients(spark, scratch):
+    folder = f"{scratch}/arrivals"
+    spark.createDataFrame([_report(0, "a", patient=p) for p in [None, *range(200), *range(50)]], ADVERSE_EVENTS).write.parquet(folder)
+    patients, drugs = spark.createDataFrame([], PATIENTS), spark.createDataFrame(DRUGS_ROWS[:1], DRUGS)
+    st.start_drug_signal_state(st.enrich_arrivals(st.report_stream(spark, folder), patients, drugs),
+                               f"{scratch}/sig", f"{scratch}/ckpt").awaitTermination()
+    assert spark.read.parquet(f"{scratch}/sig").count() <= st.PATIENT_SHARES
+    (row,) = st.current_drug_signals(spark, f"{scratch}/sig").collect()
+    assert (row.total_events, row.unique_patients_affected) == (251, 200)
+
+
+def test_lateness_reads_each_date_once_and_publishes_months_only(spark, scratch, capsys):
+    folder = f"{scratch}/arrivals"
+    undated = (1, 20, "unknown", "rash", "mild", "mild", "nurse", T0, "z")
+    spark.createDataFrame([*ARRIVALS[1], undated], ADVERSE_EVENTS).write.parquet(folder)
+    job = st.start_lateness_counts(st.report_stream(spark, folder), f"{scratch}/late", f"{scratch}/ckpt")
+    job.awaitTermination()
+    job.explain()
+    assert " Filter " not in capsys.readouterr().out
+    assert [tuple(r) for r in st.lateness_table(spark, f"{scratch}/late").collect()] == [("2023-12", 2, 0, 2)]

@@ -37,6 +37,9 @@ from vigilflow.schemas import ADVERSE_EVENTS, EVENT_COLUMNS, REPORT_FIELDS
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BATCH = "batch_id"
+SHARE = "patient_share"
+# Must stay fixed for the life of a checkpoint.
+PATIENT_SHARES = 8
 
 
 def report_stream(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -52,14 +55,14 @@ def _trigger(writer, once: bool):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="0 seconds")
 
 
-def start_enrichment(reports: DataFrame, patients: DataFrame, drugs: DataFrame, silver_path: str,
-                     checkpoint: str, rules: Rules = DEFAULT_RULES, available_now: bool = True) -> StreamingQuery:
-    """Enrich arriving reports against fixed patient and drug tables and append them to silver."""
 def enrich_arrivals(reports: DataFrame, patients: DataFrame, drugs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Silver rows of arriving reports; the drug catalogue is sent to them, so that only the patient join moves reports."""
     return enrich_events(reports, patients, F.broadcast(drugs), rules)
 
 
+def start_enrichment(reports: DataFrame, patients: DataFrame, drugs: DataFrame, silver_path: str,
+                     checkpoint: str, rules: Rules = DEFAULT_RULES, available_now: bool = True) -> StreamingQuery:
+    """Enrich arriving reports against fixed patient and drug tables and append them to silver."""
     enriched = enrich_arrivals(reports, patients, drugs, rules)
     writer = (enriched.writeStream.format("parquet").option("path", silver_path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
@@ -86,18 +89,21 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def start_drug_signal_state(enriched: DataFrame, sink_root: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
-    """Keep per (drug group, patient) running sums in the state store; publish changed keys per batch.
+    """Keep running sums per drug group in the state store; publish changed ones per batch.
 
-    Per-drug signals, including the exact number of distinct patients, are
-    read from the published keys by ``current_drug_signals``.
+    Each drug's patients are dealt over a few shares, and the state of a share holds
+    their ids. The state so has far fewer keys than there are reports, and a drug that
+    very many patients take is spread over tasks. ``current_drug_signals`` adds up the shares.
     """
-    state = enriched.groupBy(*SIGNAL_KEYS, "patient_id").agg(
+    share = F.pmod(F.xxhash64("patient_id"), F.lit(PATIENT_SHARES)).alias(SHARE)
+    state = enriched.groupBy(*SIGNAL_KEYS, share).agg(
         F.count(F.lit(1)).alias("total_events"),
         F.count_if(F.col("outcome") == "death").alias("deaths"),
         F.count_if(is_high_risk(F.col("risk_tier"))).alias("high_risk_events"),
         F.count_if(F.col("fda_reportable")).alias("fda_reportable_count"),
         F.sum("total_score").alias("score_sum"),
-        F.max("total_score").alias("max_severity_score"))
+        F.max("total_score").alias("max_severity_score"),
+        F.size(F.collect_set("patient_id")).alias("patients"))
     writer = (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(_snapshot_writer(sink_root)))
     return _trigger(writer, available_now).start()
@@ -106,7 +112,7 @@ def start_drug_signal_state(enriched: DataFrame, sink_root: str, checkpoint: str
 def current_drug_signals(spark: SparkSession, sink_root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Safety signals over all reports processed so far by ``start_drug_signal_state``."""
     updates = spark.read.parquet(sink_root)
-    keys = [*SIGNAL_KEYS, "patient_id"]
+    keys = [*SIGNAL_KEYS, SHARE]
     values = [c for c in updates.columns if c not in keys and c != BATCH]
     latest = (updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
               .select(*keys, "v.*"))
@@ -117,7 +123,7 @@ def current_drug_signals(spark: SparkSession, sink_root: str, rules: Rules = DEF
         F.sum("fda_reportable_count").cast("bigint").alias("fda_reportable_count"),
         (F.sum("score_sum") / F.sum("total_events")).alias("avg_severity_score"),
         F.max("max_severity_score").alias("max_severity_score"),
-        F.count("patient_id").alias("unique_patients_affected"))
+        F.sum("patients").cast("bigint").alias("unique_patients_affected"))
     return agg.select(*SIGNAL_KEYS, "total_events", "deaths", "high_risk_events", "fda_reportable_count",
                       "avg_severity_score", "max_severity_score", "unique_patients_affected",
                       *signal_columns(rules))
@@ -198,12 +204,12 @@ def start_lateness_counts(reports: DataFrame, sink_root: str, checkpoint: str, l
     A report is on time if it arrived before the first instant of the month
     ``lateness_months`` after its event month; once arrivals pass that instant
     the on-time count is final and later reports only add to the late count.
+    Reports without a month are counted too, so that each date is read once, but not published.
     """
     m = lenient_month_start(F.col("event_date"))
     closes = F.unix_date(F.add_months(m, lateness_months)).cast("bigint") * F.lit(_DAY_MICROS)
     rows = reports.select(month_of(m).alias("year_month"),
                           (F.unix_micros("received_at") < closes).alias("on_time"))
-    Reports without a month are counted too, so that each date is read once, but not published.
     counts = rows.groupBy("year_month").agg(
         F.count_if(F.col("on_time")).alias("on_time_events"),
         F.count_if(~F.col("on_time")).alias("late_events"))
